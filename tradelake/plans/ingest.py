@@ -153,3 +153,111 @@ def symbol_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def frames_lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     scanned = lake.lake_scan(read_table(spark, root, "lake_rows"), read_table(spark, root, "lake_commits"))
     return feed.pair_reconciliation(parse_frames(spark, root), scanned, "frames", "lake")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the jobs above on small tables.
+# ---------------------------------------------------------------------------
+
+# Every frame with its contract outcome; the base of the other statements.
+FRAME_CONTRACT_SQL = r"""
+WITH f AS (
+  SELECT value, arrival_ms, landed_file,
+         trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t
+  FROM trade_frames),
+p AS (SELECT *, CASE WHEN json_valid(t) THEN t::JSON END AS j FROM f),
+subs AS (SELECT DISTINCT lower(symbol) || '@aggTrade' AS stream FROM symbols WHERE subscribed),
+ty AS (
+  SELECT *,
+    json_type(j) AS t_top, json_type(j, '$.stream') AS t_stream, json_type(j, '$.data') AS t_data,
+    json_type(j, '$.data.s') AS t_s, json_type(j, '$.data.a') AS t_a, json_type(j, '$.data.p') AS t_p,
+    json_type(j, '$.data.q') AS t_q, json_type(j, '$.data.f') AS t_f, json_type(j, '$.data.l') AS t_l,
+    json_type(j, '$.data.T') AS t_T, json_type(j, '$.data.m') AS t_m
+  FROM p),
+c AS (
+  SELECT *,
+    CASE
+      WHEN j IS NULL OR t_top <> 'OBJECT' THEN 'malformed'
+      WHEN t_stream IS DISTINCT FROM 'VARCHAR'
+           OR (j ->> '$.stream') NOT IN (SELECT stream FROM subs) THEN 'not_subscribed'
+      WHEN t_data IS DISTINCT FROM 'OBJECT' THEN 'no_data'
+      WHEN coalesce(t_s, 'NULL') = 'NULL' OR coalesce(t_a, 'NULL') = 'NULL' OR coalesce(t_p, 'NULL') = 'NULL'
+        OR coalesce(t_q, 'NULL') = 'NULL' OR coalesce(t_f, 'NULL') = 'NULL' OR coalesce(t_l, 'NULL') = 'NULL'
+        OR coalesce(t_T, 'NULL') = 'NULL' OR coalesce(t_m, 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN t_s <> 'VARCHAR' OR t_p <> 'VARCHAR' OR t_q <> 'VARCHAR' OR t_m <> 'BOOLEAN'
+        OR NOT (t_a = 'BIGINT' OR (t_a = 'UBIGINT' AND TRY_CAST(j ->> '$.data.a' AS UBIGINT) <= 9223372036854775807))
+        OR NOT (t_f = 'BIGINT' OR (t_f = 'UBIGINT' AND TRY_CAST(j ->> '$.data.f' AS UBIGINT) <= 9223372036854775807))
+        OR NOT (t_l = 'BIGINT' OR (t_l = 'UBIGINT' AND TRY_CAST(j ->> '$.data.l' AS UBIGINT) <= 9223372036854775807))
+        OR NOT (t_T = 'BIGINT' OR (t_T = 'UBIGINT' AND TRY_CAST(j ->> '$.data.T' AS UBIGINT) <= 9223372036854775807))
+        THEN 'wrong_type'
+    END AS reject_reason
+  FROM ty)
+"""
+
+RECORD_CONTRACT_SQL = FRAME_CONTRACT_SQL + "SELECT value, arrival_ms, landed_file, reject_reason FROM c"
+
+PARSED_TRADES_SQL = FRAME_CONTRACT_SQL + r""",
+trades AS (
+  SELECT j ->> '$.data.s' AS symbol, (j ->> '$.data.a')::BIGINT AS agg_trade_id,
+         j ->> '$.data.p' AS price, j ->> '$.data.q' AS quantity,
+         (j ->> '$.data.f')::BIGINT AS first_trade_id, (j ->> '$.data.l')::BIGINT AS last_trade_id,
+         (j ->> '$.data.T')::BIGINT AS trade_time, (j ->> '$.data.m')::BOOLEAN AS is_buyer_maker,
+         arrival_ms AS ingestion_time
+  FROM c WHERE reject_reason IS NULL)
+"""
+
+PARSE_FRAMES_SQL = PARSED_TRADES_SQL + "SELECT * FROM trades"
+
+FRAME_REJECTS_SQL = FRAME_CONTRACT_SQL + r"""
+SELECT value, arrival_ms, landed_file, reject_reason FROM c
+WHERE reject_reason IN ('malformed', 'no_data', 'missing_field', 'wrong_type')"""
+
+DELIVERY_COUNTS_SQL = FRAME_CONTRACT_SQL + r"""
+SELECT landed_file, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS frames
+FROM c GROUP BY ALL"""
+
+SYMBOL_FILTER_SQL = FRAME_CONTRACT_SQL + r"""
+SELECT c.value, c.arrival_ms, c.landed_file, s.symbol
+FROM c JOIN symbols s ON s.subscribed AND c.t_stream = 'VARCHAR'
+  AND (c.j ->> '$.stream') = lower(s.symbol) || '@aggTrade'
+WHERE c.j IS NOT NULL AND c.t_top = 'OBJECT'"""
+
+LATE_ARRIVALS_SQL = PARSED_TRADES_SQL + r"""
+SELECT symbol, agg_trade_id, trade_time, ingestion_time, ingestion_time - trade_time AS delay_ms
+FROM trades WHERE ingestion_time - trade_time > 3600000"""
+
+UNKNOWN_SYMBOLS_SQL = PARSED_TRADES_SQL + r"""
+SELECT symbol, count(*) AS frames, min(ingestion_time) AS first_arrival, max(ingestion_time) AS last_arrival
+FROM trades WHERE symbol NOT IN (SELECT symbol FROM symbols) GROUP BY symbol"""
+
+PRICE_TEXT_ANOMALIES_SQL = PARSED_TRADES_SQL + r"""
+, flagged AS (
+  SELECT *, NOT regexp_full_match(price, '[0-9]+(\.[0-9]+)?') AS bp,
+            NOT regexp_full_match(quantity, '[0-9]+(\.[0-9]+)?') AS bq FROM trades)
+SELECT symbol, agg_trade_id, price, quantity, ingestion_time,
+       CASE WHEN bp AND bq THEN 'both' WHEN bp THEN 'price' ELSE 'quantity' END AS issue
+FROM flagged WHERE bp OR bq"""
+
+ARRIVAL_THROUGHPUT_SQL = r"""
+SELECT make_timestamp((arrival_ms - ((arrival_ms % 60000) + 60000) % 60000) * 1000) AS minute_start,
+       count(*) AS lines, coalesce(sum(octet_length(encode(value))), 0) AS bytes,
+       count(DISTINCT landed_file) AS files
+FROM trade_frames GROUP BY 1"""
+
+STREAM_SYMBOL_MISMATCH_SQL = FRAME_CONTRACT_SQL + r"""
+SELECT j ->> '$.stream' AS stream, j ->> '$.data.s' AS symbol, count(*) AS frames
+FROM c
+WHERE j IS NOT NULL AND t_top = 'OBJECT' AND t_stream = 'VARCHAR' AND t_data = 'OBJECT' AND t_s = 'VARCHAR'
+  AND suffix(j ->> '$.stream', '@aggTrade')
+  AND (j ->> '$.stream') <> lower(j ->> '$.data.s') || '@aggTrade'
+GROUP BY ALL"""
+
+SUBSCRIPTION_COVERAGE_SQL = PARSED_TRADES_SQL + r"""
+, acc AS (SELECT symbol, count(*) AS accepted, max(ingestion_time) AS last_arrival FROM trades GROUP BY symbol),
+offered AS (
+  SELECT j ->> '$.data.s' AS symbol, count(*) AS offered FROM c
+  WHERE j IS NOT NULL AND t_top = 'OBJECT' AND t_s = 'VARCHAR' GROUP BY 1)
+SELECT s.symbol, s.subscribed, s.status, coalesce(acc.accepted, 0) AS accepted, acc.last_arrival,
+       coalesce(offered.offered, 0) AS offered
+FROM symbols s LEFT JOIN acc USING (symbol) LEFT JOIN offered USING (symbol)"""

@@ -82,3 +82,59 @@ def compact_serving(spark: SparkSession, rows: DataFrame, location: str, table:
 def serving_compaction(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     out = out or fresh_dir(spark, "serving_compaction")
     return compact_serving(spark, _serving(spark, root), f"{out}/serving")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------
+
+# One copy per trade: the earliest ingestion, then the other columns in order.
+DEDUPED_TRADES_SQL = r"""
+WITH deduped AS (
+  SELECT * FROM serving_trades
+  QUALIFY row_number() OVER (
+    PARTITION BY symbol, agg_trade_id
+    ORDER BY ingestion_time, trade_time, price, quantity, first_trade_id, last_trade_id,
+             is_buyer_maker, date, hour) = 1)
+"""
+
+DEDUPE_TRADES_SQL = DEDUPED_TRADES_SQL + "SELECT * FROM deduped"
+
+DUPLICATE_REPORT_SQL = r"""
+SELECT symbol, agg_trade_id, count(*) AS copies,
+       count(DISTINCT (symbol, agg_trade_id, price, quantity, first_trade_id, last_trade_id, trade_time,
+                       is_buyer_maker, ingestion_time, date, hour)) AS versions,
+       min(ingestion_time) AS first_ingestion, max(ingestion_time) AS last_ingestion
+FROM serving_trades GROUP BY symbol, agg_trade_id HAVING count(*) > 1"""
+
+SERVING_MONTH_PARTITIONS_SQL = r"""
+WITH m AS (
+  SELECT *, epoch_us(trade_time) // 1000 AS ms FROM serving_trades),
+d AS (SELECT *, DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS utc_date FROM m)
+SELECT symbol, CAST(year(utc_date) * 100 + month(utc_date) AS INTEGER) AS month, count(*) AS rows,
+       count(DISTINCT agg_trade_id) AS distinct_trades,
+       min(trade_time) AS first_trade_time, max(trade_time) AS last_trade_time
+FROM d GROUP BY ALL"""
+
+TRADE_ID_GAPS_SQL = r"""
+WITH ids AS (SELECT DISTINCT symbol, agg_trade_id FROM serving_trades),
+seq AS (SELECT symbol, agg_trade_id AS before_id,
+               lag(agg_trade_id) OVER (PARTITION BY symbol ORDER BY agg_trade_id) AS after_id FROM ids)
+SELECT symbol, after_id, before_id, before_id - after_id - 1 AS missing
+FROM seq WHERE before_id - after_id > 1"""
+
+FILL_RANGE_ISLANDS_SQL = DEDUPED_TRADES_SQL + r"""
+, r AS (SELECT symbol, agg_trade_id, first_trade_id, last_trade_id FROM deduped
+        WHERE last_trade_id >= first_trade_id),
+reach AS (
+  SELECT *, max(last_trade_id) OVER (
+      PARTITION BY symbol ORDER BY first_trade_id, last_trade_id, agg_trade_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_reach FROM r),
+flag AS (
+  SELECT *, CASE WHEN prev_reach IS NULL OR first_trade_id - 1 > prev_reach THEN 1 ELSE 0 END AS s FROM reach),
+numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY symbol ORDER BY first_trade_id, last_trade_id, agg_trade_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM flag)
+SELECT symbol, min(first_trade_id) AS island_first, max(last_trade_id) AS island_last,
+       count(*) AS agg_trades, max(last_trade_id) - min(first_trade_id) + 1 AS fills
+FROM numbered GROUP BY symbol, island"""
