@@ -77,3 +77,55 @@ def topic_lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     decoded = wire.wire_decode(_records(spark, root)).where(F.col("decoded"))
     scanned = lake.lake_scan(read_table(spark, root, "lake_rows"), read_table(spark, root, "lake_commits"))
     return feed.pair_reconciliation(decoded, scanned, "topic", "lake")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------
+
+CHECKPOINT_RESUME_SQL = r"""
+WITH prog AS (SELECT DISTINCT * FROM stream_progress WHERE topic = 'trades.agg'),
+recs AS (SELECT partition, "offset" FROM topic_records WHERE topic = 'trades.agg'),
+parts AS (SELECT partition FROM prog UNION SELECT partition FROM recs),
+last AS (SELECT partition, max(batch_id) AS last_batch, arg_max(end_offset, batch_id) AS committed_end
+         FROM prog WHERE committed GROUP BY partition),
+firsts AS (SELECT partition, min(start_offset) AS first_start FROM prog GROUP BY partition),
+earliest AS (SELECT partition, min("offset") AS first_offset FROM recs GROUP BY partition),
+points AS (
+  SELECT p.partition, l.last_batch, coalesce(l.committed_end, f.first_start, e.first_offset) AS resume_offset
+  FROM parts p LEFT JOIN last l USING (partition) LEFT JOIN firsts f USING (partition)
+  LEFT JOIN earliest e USING (partition)),
+redo AS (
+  SELECT pt.partition, max(g.batch_id) AS redo_batch FROM points pt JOIN prog g USING (partition)
+  WHERE NOT g.committed AND (pt.last_batch IS NULL OR g.batch_id > pt.last_batch) GROUP BY pt.partition)
+SELECT pt.partition, pt.last_batch, pt.resume_offset, r.redo_batch,
+  (SELECT count(*) FROM recs WHERE recs.partition = pt.partition AND recs."offset" >= pt.resume_offset) AS pending
+FROM points pt LEFT JOIN redo r USING (partition)"""
+
+CONSUMER_LAG_SQL = r"""
+WITH prog AS (SELECT DISTINCT * FROM stream_progress WHERE topic = 'trades.agg' AND committed),
+ce AS (SELECT partition, arg_max(end_offset, batch_id) AS committed_end FROM prog GROUP BY partition),
+recs AS (SELECT partition, "offset" FROM topic_records WHERE topic = 'trades.agg')
+SELECT r.partition, max(r."offset") + 1 AS log_end, ce.committed_end,
+       max(r."offset") + 1 - ce.committed_end AS lag,
+       count(*) FILTER (WHERE ce.committed_end IS NULL OR r."offset" >= ce.committed_end) AS records_behind
+FROM recs r LEFT JOIN ce USING (partition) GROUP BY r.partition, ce.committed_end"""
+
+REPLAYED_RECORDS_SQL = r"""
+SELECT topic, partition, "offset", first_offset, CAST(copy AS INTEGER) AS copy FROM (
+  SELECT topic, partition, "offset",
+         min("offset") OVER (PARTITION BY topic, partition, key, value) AS first_offset,
+         row_number() OVER (PARTITION BY topic, partition, key, value ORDER BY "offset") AS copy
+  FROM topic_records)
+WHERE copy >= 2"""
+
+PARTITION_SKEW_SQL = r"""
+WITH t AS (SELECT * FROM topic_records WHERE topic = 'trades.agg'),
+per_key AS (SELECT partition, key, count(*) AS n FROM t WHERE key IS NOT NULL GROUP BY ALL),
+top AS (SELECT partition, key AS top_key, n AS top_key_records FROM per_key
+        QUALIFY row_number() OVER (PARTITION BY partition ORDER BY n DESC, key) = 1),
+counts AS (SELECT partition, count(*) AS records FROM t GROUP BY partition)
+SELECT c.partition, c.records, c.records / sum(c.records) OVER () AS share,
+       coalesce((SELECT count(*) FROM per_key k WHERE k.partition = c.partition), 0) AS keys,
+       top.top_key, coalesce(top.top_key_records, 0) AS top_key_records
+FROM counts c LEFT JOIN top USING (partition)"""
