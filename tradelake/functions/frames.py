@@ -143,4 +143,6 @@ def stream_of_symbol(symbol) -> Column:
 
 def trade_fields(v: Column) -> list:
     """The eight payload fields of an accepted frame as typed columns."""
-    return [F.variant_get(v, f"$.data.{key}", dtype).alias(name) for key, name, dtype in KEY_FIELDS]
+    # try_variant_get: a filter pushed below the contract check must not fail
+    # on a rejected frame's value; on accepted frames it equals variant_get.
+    return [F.try_variant_get(v, f"$.data.{key}", dtype).alias(name) for key, name, dtype in KEY_FIELDS]
