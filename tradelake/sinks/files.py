@@ -136,16 +136,23 @@ def repoint_table(spark: SparkSession, name: str, location: str) -> None:
 
 
 def file_log(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
-    """A commit log of the Parquet files under ``root``: one ``add`` per file."""
-    uri = F.col("_metadata.file_path")
-    files = spark.read.parquet(root).select(
-        F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-    ).distinct()
-    return files.select(
+    """A commit log of the Parquet files under ``root``: one ``add`` per file.
+
+    Files are listed with the ``binaryFile`` source without reading their
+    contents; paths are stored in the same escaped form the lake's own log
+    uses (``symbol=KOVA%2FUSDZ``).
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length")
+    )
+    return listing.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
-        "file_path",
-        "file_size",
+        F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("length").alias("file_size"),
         F.lit("add").alias("action"),
         F.current_timestamp().alias("committed_at"),
     )
