@@ -84,14 +84,14 @@ def single_json_value(value: str = "value") -> Column:
         )
 
     start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes"), F.lit(0).alias("lowest"))
-    walk = F.aggregate(F.split(brackets, ""), start, step)
-    ends_with_bracket = skeleton.endswith("}") | skeleton.endswith("]")
-    return (
-        ends_with_bracket
-        & (walk["closes"] == 1)
-        & (walk["depth"] == 0)
-        & (walk["lowest"] >= 0)
+    closes_once = F.aggregate(
+        F.split(brackets, ""),
+        start,
+        step,
+        lambda acc: (acc["closes"] == 1) & (acc["depth"] == 0) & (acc["lowest"] >= 0),
     )
+    ends_with_bracket = F.substring(skeleton, -1, 1).isin("}", "]")
+    return ends_with_bracket & closes_once
 
 
 def variant_type(v: Column, path: str) -> Column:
