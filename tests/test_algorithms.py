@@ -176,3 +176,33 @@ def test_range_scan_brute_force(spark, small):
     want = table.where((F.col("symbol") == busiest) & (F.unix_millis("trade_time") >= serving.RANGE_START_MS)
                        & (F.unix_millis("trade_time") < serving.RANGE_END_MS))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _decoded_fields(framed):
+    from tradelake.operators import wire
+
+    rows = framed.select(F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), "value")
+    decoded = wire.decode_records(rows, ["partition", "offset"])
+    assert decoded.where(~F.col("decoded")).count() == 0
+    return decoded.drop("partition", "offset", "decoded")
+
+
+def test_frames_to_topic_values_decode_to_parsed_frames(spark, small):
+    published = ingest.frames_to_topic(spark, small)
+    assert published.where(F.col("topic") != "trades.agg").count() == 0
+    decoded = _decoded_fields(published)
+    parsed = ingest.parse_frames(spark, small)
+    assert decoded.exceptAll(parsed).count() == 0 and parsed.exceptAll(decoded).count() == 0
+    keys = published.select(F.decode("key", "UTF-8").alias("symbol"))
+    assert keys.exceptAll(parsed.select("symbol")).count() == 0
+
+
+def test_wire_encode_decodes_to_serving_rows(spark, small):
+    encoded = topic.wire_encode(spark, small)
+    decoded = _decoded_fields(encoded)
+    source = read_table(spark, small, "serving_trades").select(
+        "symbol", "agg_trade_id", "price", "quantity", "first_trade_id", "last_trade_id",
+        F.unix_millis("trade_time").alias("trade_time"), "is_buyer_maker",
+        F.unix_millis("ingestion_time").alias("ingestion_time"),
+    )
+    assert decoded.exceptAll(source).count() == 0 and source.exceptAll(decoded).count() == 0
