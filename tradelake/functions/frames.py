@@ -44,6 +44,8 @@ WRONG_TYPE = "wrong_type"
 
 # JSON string literals, escapes included, matched without backtracking.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Rounds of pair removal tried before walking the brackets one by one.
+_PAIR_ROUNDS = 4
 # JSON white space: space, tab, line feed and carriage return.
 _JSON_SPACE = " \t\n\r"
 
@@ -90,8 +92,15 @@ def single_json_value(value: str = "value") -> Column:
         step,
         lambda acc: (acc["closes"] == 1) & (acc["depth"] == 0) & (acc["lowest"] >= 0),
     )
+    # Fast path: the brackets inside the outer pair reduce to nothing by a
+    # few rounds of removing adjacent pairs, which proves them balanced; the
+    # character walk only runs for the rest (deep nesting or bad text).
+    inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
+    for _ in range(_PAIR_ROUNDS):
+        inner = F.regexp_replace(inner, r"\{\}|\[\]", "")
+    balanced_inside = (F.length(brackets) >= 2) & (inner == "")
     ends_with_bracket = F.substring(skeleton, -1, 1).isin("}", "]")
-    return ends_with_bracket & closes_once
+    return ends_with_bracket & F.when(balanced_inside, F.lit(True)).otherwise(closes_once)
 
 
 def variant_type(v: Column, path: str) -> Column:

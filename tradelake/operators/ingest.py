@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions import frames as fr
-from tradelake.session import broadcast_if_small
+from tradelake.session import broadcast_if_small, spread_for_cpu
 
 FRAME_COLUMNS = ["value", "arrival_ms", "landed_file"]
 QUARANTINE_REASONS = (fr.MALFORMED, fr.NO_DATA, fr.MISSING_FIELD, fr.WRONG_TYPE)
@@ -28,7 +28,7 @@ def subscribed_streams(symbols: DataFrame) -> DataFrame:
 def classify_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """Frames plus the parsed Variant ``_v`` and their ``reject_reason``."""
     streams = broadcast_if_small(subscribed_streams(symbols).withColumn("_sub", F.lit(True)))
-    parsed = frames.withColumn("_v", fr.parsed_frame("value")).withColumn(
+    parsed = spread_for_cpu(frames).withColumn("_v", fr.parsed_frame("value")).withColumn(
         "_single", fr.single_json_value("value")
     )
     parsed = parsed.withColumn("_stream_name", fr.stream_name(F.col("_v")))
@@ -93,7 +93,7 @@ def symbol_filter(frames: DataFrame, symbols: DataFrame) -> DataFrame:
         )
     )
     v = fr.parsed_frame("value")
-    candidates = frames.withColumn("_v", v).where(
+    candidates = spread_for_cpu(frames).withColumn("_v", v).where(
         F.coalesce(
             fr.variant_type(F.col("_v"), "$").startswith("OBJECT") & fr.single_json_value("value"),
             F.lit(False),

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tradelake.functions import avro
 from tradelake.functions.timecols import millis
 from tradelake.schemas import TRADE_FIELDS
-from tradelake.session import ship_package
+from tradelake.session import ship_package, spread_for_cpu
 
 TRADES_TOPIC = "trades.agg"
 SCHEMA_ID = 1
@@ -60,7 +60,7 @@ def decode_records(records: DataFrame, keep: list, value: str = "value") -> Data
     the input columns carried through.
     """
     ship_package(records.sparkSession)
-    inputs = records.select(*keep, value)
+    inputs = spread_for_cpu(records.select(*keep, value))
     passthrough = StructType([inputs.schema[c] for c in keep])
     out_schema = _decoded_schema(passthrough)
     names = [f.name for f in out_schema.fields]

@@ -80,3 +80,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over at least one partition per core before CPU-heavy
+    per-row work (JSON validation, binary decoding).
+
+    A large input already has far more scan partitions than cores and is
+    returned as it is; only an input read as a few splits (a small file) is
+    shuffled round-robin, so it is not validated on a single core.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
