@@ -17,20 +17,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def floor_to(ms, unit_ms: int) -> Column:
-    """Largest multiple of ``unit_ms`` at or below ``ms``."""
-    ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(unit_ms))
+# Largest epoch milliseconds whose microseconds still fit in a long.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def floor_div(ms, unit_ms: int) -> Column:
-    """``ms`` divided by ``unit_ms``, rounded down, as a long."""
+    """``ms`` divided by ``unit_ms``, rounded down, as a long; exact for every
+    long (the division runs on decimals, so nothing overflows)."""
     ms = _col(ms)
-    return ((ms - F.pmod(ms, F.lit(unit_ms))) / F.lit(unit_ms)).cast("long")
+    return F.floor(ms.cast("decimal(20,0)") / F.lit(unit_ms)).cast("long")
+
+
+def floor_to(ms, unit_ms: int) -> Column:
+    """Largest multiple of ``unit_ms`` at or below ``ms``; null if that is
+    below the smallest long."""
+    return F.try_multiply(floor_div(ms, unit_ms), F.lit(unit_ms).cast("long"))
 
 
 def utc_date(ms) -> Column:
-    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
+    """UTC calendar date; null where the day number leaves the date range."""
+    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).try_cast("int"))
 
 
 def utc_hour(ms) -> Column:
@@ -53,9 +59,14 @@ def millis(ts) -> Column:
 
 
 def to_timestamp_ms(ms) -> Column:
-    return F.timestamp_millis(_col(ms))
+    """Timestamp of epoch milliseconds; null outside the timestamp range
+    instead of failing the job."""
+    ms = _col(ms)
+    return F.when(
+        ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms)
+    )
 
 
 def floor_timestamp(ts, unit_ms: int) -> Column:
     """A timestamp floored to a whole UTC minute, hour or day."""
-    return F.timestamp_millis(floor_to(millis(ts), unit_ms))
+    return to_timestamp_ms(floor_to(millis(ts), unit_ms))
