@@ -7,11 +7,12 @@ stops as soon as it is later than the slowest register, so most shingles
 arrive once.  Two documents agree on a register with the probability Jaccard
 similarity of their shingles.
 
-Documents that agree on a whole band of registers are compared.  In a bucket
-of any size every document is first compared with the bucket's smallest
-document only; those that this comparison cannot rule out go on to
-comparisons within blocks of bounded size.  Pairs are verified on their exact
-shingle sets, and linked documents form a group.
+Documents that agree on a whole band of registers share a bucket.  Of any
+bucket, every document is first compared with a few heads only, so the work is
+linear in its size.  Where that leaves several groups in a bucket, each document
+outside the largest is compared with the others, in blocks of bounded size, and
+tried against the most similar member of each group.  Pairs are verified on
+their exact shingle sets, and linked documents form a group.
 """
 
 from collections.abc import Iterator
@@ -30,8 +31,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
-# Estimated similarities are off by about 0.04; pairs and exclusions keep this distance.
+# Estimated similarities are off by about 0.04; pairs down to this far below are verified.
 MARGIN = 0.12
+# Documents of a bucket that all others are compared with.
+HEADS = 4
 BLOCK_DOCUMENTS = 2_000
 
 
@@ -109,75 +112,65 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def undecided(distance: np.ndarray) -> np.ndarray:
-    """Which documents may have a similar one besides the head of their
-    bucket that the head does not lead to, given their distances from it.
-
-    Distances obey the triangle inequality: a document surely linked to the
-    head can only be similar to one that is not if their distances differ by
-    little.
-    """
-    near = 1 - SIMILARITY
-    unlinked = distance > near - MARGIN
-    if not unlinked.any():
-        return unlinked
-    return distance >= distance[unlinked].min() - near - MARGIN
-
-
-def _within(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs of one block pair of a bucket: each head in turn is
-    compared with all documents that are still undecided."""
+def _across(group: pd.DataFrame) -> pd.DataFrame:
+    """For each document outside the largest component of a block, the most
+    similar member of every other component."""
     group = group.sort_values("doc", ignore_index=True)
-    doc, block = group["doc"].to_numpy(), group["block"].to_numpy()
+    doc = group["doc"].to_numpy()
     signature = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, REGISTERS)
+    component, size = np.unique(group["component"], return_inverse=True, return_counts=True)[1:]
     left, right = [], []
-    rest = np.arange(len(doc))
-    while len(rest) > 1:
-        head, rest = rest[0], rest[1:]
-        alike = (signature[rest] == signature[head]).mean(axis=1)
-        close = rest[alike >= SIMILARITY - MARGIN]
-        left.append(np.full(len(close), doc[head]))
-        right.append(doc[close])
-        if key[1] == key[2] or (block[rest] != block[head]).all():
-            rest = rest[undecided(1 - alike)]
+    for at in np.flatnonzero(component != size.argmax()):
+        alike = (signature == signature[at]).mean(axis=1)
+        close = np.flatnonzero((alike >= SIMILARITY - MARGIN) & (component != component[at]))
+        close = close[np.lexsort((-alike[close], component[close]))]
+        best = close[np.append(True, component[close[1:]] != component[close[:-1]])[: len(close)]]
+        left.append(np.minimum(doc[at], doc[best]))
+        right.append(np.maximum(doc[at], doc[best]))
     columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right)]
     return pd.DataFrame({"head": columns[0], "doc": columns[1]})
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (head, doc) of distinct texts that may be similar, linear in the
-    size of a bucket of near copies.  ``texts`` has doc and signature."""
+def banded(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``doc``, ``heads`` and ``members`` for each document and
+    band that it shares with others.  ``texts`` has doc and signature."""
     width = 4 * BAND_ROWS
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     entries = texts.select("doc", "signature", band).select(
         F.xxhash64("band", F.expr(f"substring(signature, band * {width} + 1, {width})")).alias("bucket"), "doc"
     )
-    heads = entries.groupBy("bucket").agg(F.min("doc").alias("head"), F.count("*").alias("members"))
-    entries = stored(
-        entries.join(heads.where("members > 1"), "bucket").where("doc <> head").select("bucket", "head", "doc"), "buckets"
-    )
+    # Most buckets of a group of copies get the same heads.
+    heads = [F.min("doc"), *(F.min(F.struct(F.xxhash64("doc", F.lit(k)), "doc"))["doc"] for k in range(1, HEADS))]
+    heads = entries.groupBy("bucket").agg(F.array_distinct(F.array(*heads)).alias("heads"), F.count("*").alias("members"))
+    return entries.join(heads.where("members > 1"), "bucket")
+
+
+def candidates(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (head, doc) of a bucket's heads and members that may be similar."""
+    pairs = buckets.select(F.explode("heads").alias("head"), "doc").where("head <> doc")
+    pairs = pairs.select(F.least("head", "doc").alias("head"), F.greatest("head", "doc").alias("doc")).distinct()
     heading = texts.select(F.col("doc").alias("head"), F.col("signature").alias("head_signature"))
-    pairs = entries.select("head", "doc").distinct().join(texts, "doc").join(heading, "head")
-    estimated = stored(
-        map_arrow(pairs.select("head", "doc", "head_signature", "signature"), _estimate, "head long, doc long, alike double"),
-        "estimates",
-    )
-    near = 1 - SIMILARITY
-    placed = entries.join(estimated.select("head", "doc", (1 - F.col("alike")).alias("distance")), ["head", "doc"])
-    limits = placed.where(F.col("distance") > near - MARGIN).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-    open_ = placed.join(limits, "bucket").where(F.col("distance") >= F.col("nearest") - near - MARGIN)
-    sizes = open_.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    both = pairs.join(texts, "doc").join(heading, "head").select("head", "doc", "head_signature", "signature")
+    estimated = map_arrow(both, _estimate, "head long, doc long, alike double")
+    return estimated.where(F.col("alike") >= SIMILARITY - MARGIN).select("head", "doc")
+
+
+def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs (head, doc) across the groups that are left in a bucket."""
+    component = F.coalesce("component", "doc").alias("component")
+    # With one member besides the heads, all pairs have been compared.
+    rest = buckets.where(F.col("members") > HEADS + 1).join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
+    rest = rest.select("bucket", "doc", component)
+    split = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    split = split.where("low <> high").select("bucket", F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     blocks = (
-        open_.join(sizes, "bucket")
-        .select("bucket", "doc", "blocks", F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("block"))
+        rest.join(split, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc")
-    )
-    within = (
-        blocks.join(texts, "doc").groupBy("bucket", "low", "high").applyInPandas(_within, "head long, doc long")
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "component")
     )
-    close = estimated.where(F.col("alike") >= SIMILARITY - MARGIN).select("head", "doc")
-    return close.unionByName(within).distinct()
+    found = blocks.join(texts, "doc").groupBy("bucket", "low", "high").applyInPandas(_across, "head long, doc long")
+    return found.distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +178,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, row = Words.of(part.column("text")).shingles(SHINGLE_WORDS)
         shingle, row, _ = _weighted(hashes, row)
         bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-        packed = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle.astype(np.int64)))
+        packed = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle.astype(np.uint32).view(np.int32)))
         yield pa.RecordBatch.from_arrays([part.column("doc"), packed], ["doc", "shingles"])
 
 
@@ -193,7 +186,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of 0.8 or more."""
     wanted = pairs.select(F.explode(F.array("head", "doc")).alias("doc")).distinct()
     sets = stored(
-        map_arrow(texts.join(wanted, "doc", "left_semi").select("doc", "text"), _sets, "doc long, shingles array<long>"),
+        map_arrow(texts.join(wanted, "doc", "left_semi").select("doc", "text"), _sets, "doc long, shingles array<int>"),
         "shingles",
     )
     heading = sets.select(F.col("doc").alias("head"), F.col("shingles").alias("others"))
@@ -218,10 +211,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = stored(map_arrow(documents, _sketch, "doc_id long, content binary, signature binary"), "sketches")
     first = sketches.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     texts = stored(first.select("content", F.col("first.doc_id").alias("doc"), "first.signature"), "texts")
-    pairs = stored(candidates(texts.select("doc", "signature")), "pairs")
-    links = verified(pairs, documents.select(F.col("doc_id").alias("doc"), "text"))
+    signed = texts.select("doc", "signature")
+    written = documents.select(F.col("doc_id").alias("doc"), "text")
+
+    buckets = stored(banded(signed), "buckets")
+    links = stored(verified(stored(candidates(buckets, signed), "pairs"), written), "links")
+    pairs = stored(remaining_candidates(buckets, signed, components(links)), "pairs")
+    more = verified(pairs, written)
+
     copies = sketches.join(texts.select("content", "doc"), "content").where("doc_id <> doc")
-    grouped = components(links.unionByName(copies.select(F.col("doc").alias("head"), F.col("doc_id").alias("doc"))))
+    copies = copies.select(F.col("doc").alias("head"), F.col("doc_id").alias("doc"))
+    grouped = components(links.unionByName(more).unionByName(copies))
     return (
         documents.select("doc_id")
         .distinct()

@@ -12,12 +12,22 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Whether shuffle files go at the end of the query that wrote them.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a table that later steps read more than once to the shared
-    folder and read it back: a lost executor then costs no earlier step."""
+    folder and read it back: a lost executor then costs no earlier step, and
+    the shuffles behind it need no more disk."""
     spark = frame.sparkSession
     path = fresh_dir(spark, label)
-    frame.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
