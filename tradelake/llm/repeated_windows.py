@@ -173,27 +173,57 @@ def _compare(window: int):
     return compare
 
 
+def _first_of_run(same: np.ndarray) -> np.ndarray:
+    """For each row, where its run of equal rows begins."""
+    return np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+
+
 def _windows(window: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
-            data = data.tobytes()
-            found = {"bytes": [], "doc": [], "start": []}
+            data, digests, places = data.tobytes(), [], []
             for row, (doc, unsure) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("unsure").to_pylist())):
-                starts = {p for span in unsure or () for p in range(span["start"], span["end"])}
-                for p in starts:
-                    at = int(offsets[row]) + p
-                    found["bytes"].append(hashlib.blake2b(data[at : at + window], digest_size=16).digest())
-                    found["doc"].append(doc)
-                    found["start"].append(p)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found["bytes"], pa.binary()), pa.array(found["doc"], pa.int64()), pa.array(found["start"], pa.int64())],
-                ["bytes", "doc", "start"],
-            )
+                base = int(offsets[row])
+                for span in unsure or ():
+                    for start in range(span["start"], span["end"]):
+                        at = base + start
+                        digests.append(hashlib.blake2b(data[at : at + window], digest_size=16).digest())
+                        places.append((doc, start, start - span["start"]))
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
+            doc, start, place = np.array(places, np.int64).reshape(-1, 3).T
+            # As with cells, copies within the slice are settled here.
+            order = np.lexsort((start, doc, low, high))
+            high, low, doc, start, place = (x[order] for x in (high, low, doc, start, place))
+            same = np.append(False, (high[1:] == high[:-1]) & (low[1:] == low[:-1]))[: len(high)]
+            first = _first_of_run(same)
+            settled = (doc != doc[first]) | (start != start[first])
+            high[settled] ^= mix(doc[settled].view(np.uint64) + start[settled].view(np.uint64)).view(np.int64)
+            packed = start << (_FIELD + 1) | place << 1 | settled
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (high, low, doc, packed)], ["high", "low", "doc", "packed"])
 
     return expand
 
 
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted windows, all but the first of each content."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        high, low, doc, packed = (x.to_numpy() for x in batch.columns)
+        start, settled = packed >> (_FIELD + 1), (packed & 1).astype(bool)
+        same = np.append(False, (high[1:] == high[:-1]) & (low[1:] == low[:-1]))
+        first = _first_of_run(same)
+        first_doc, first_start = doc[first], start[first]
+        if before and before[:2] == (high[0], low[0]):
+            first_doc[first == 0], first_start[first == 0] = before[2:]
+        before = (high[-1], low[-1], first_doc[-1], first_start[-1])
+        later = settled | (doc != first_doc) | (start != first_start)
+        cell = start - (packed >> 1 & _MASK)
+        yield pa.RecordBatch.from_arrays([pa.array(x[later]) for x in (doc, cell, start)], ["doc", "cell", "start"])
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """``doc`` and ``spans``: the byte ranges of a document that are covered by
     strings of ``window`` bytes which also start earlier, in a document with a
@@ -211,14 +241,12 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
 
     span = F.struct("start", "end")
     unsure = found.where("not repeated").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(span).alias("unsure"))
-    windows = map_arrow(documents.join(unsure, "doc_id", "left"), _windows(window), "bytes binary, doc long, start long")
-    windows = stored(windows, "windows")
-    first = windows.groupBy("bytes").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times"))
-    again = (
-        windows.join(first.where("times > 1"), "bytes")
-        .where(F.struct("doc", "start") != F.col("first"))
-        .select("doc", "start", (F.col("start") + window).alias("end"))
-    )
+    windows = map_arrow(documents.join(unsure, "doc_id", "left"), _windows(window), "high long, low long, doc long, packed long")
+    windows = windows.repartition("high").sortWithinPartitions("high", "low", "doc", "packed")
+    later = map_arrow(windows, _later, "doc long, cell long, start long")
+    # All windows of a cell hold its seed, so together they cover one range.
+    again = later.groupBy("doc", "cell").agg(F.min("start").alias("start"), (F.max("start") + window).alias("end"))
+    again = stored(again.select("doc", "start", "end"), "windows")
     spans = found.where("repeated").select("doc", "start", "end").unionByName(again)
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
