@@ -11,8 +11,9 @@ Documents that agree on a whole band of registers share a bucket.  Of any
 bucket, every document is first compared with a few heads only, so the work is
 linear in its size.  Where that leaves several groups in a bucket, each document
 outside the largest is compared with the others, in blocks of bounded size, and
-tried against the most similar member of each group.  Pairs are verified on
-their exact shingle sets, and linked documents form a group.
+tried against the most similar one of another group, until no two groups meet.
+Pairs are verified on their exact shingle sets, and linked documents form a
+group.
 """
 
 from collections.abc import Iterator
@@ -114,21 +115,18 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _across(group: pd.DataFrame) -> pd.DataFrame:
     """For each document outside the largest component of a block, the most
-    similar member of every other component."""
+    similar one of another component."""
     group = group.sort_values("doc", ignore_index=True)
     doc = group["doc"].to_numpy()
     signature = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, REGISTERS)
     component, size = np.unique(group["component"], return_inverse=True, return_counts=True)[1:]
-    left, right = [], []
+    pairs = []
     for at in np.flatnonzero(component != size.argmax()):
-        alike = (signature == signature[at]).mean(axis=1)
-        close = np.flatnonzero((alike >= SIMILARITY - MARGIN) & (component != component[at]))
-        close = close[np.lexsort((-alike[close], component[close]))]
-        best = close[np.append(True, component[close[1:]] != component[close[:-1]])[: len(close)]]
-        left.append(np.minimum(doc[at], doc[best]))
-        right.append(np.maximum(doc[at], doc[best]))
-    columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right)]
-    return pd.DataFrame({"head": columns[0], "doc": columns[1]})
+        alike = np.where(component == component[at], 0, (signature == signature[at]).mean(axis=1))
+        best = alike.argmax()
+        if alike[best] >= SIMILARITY - MARGIN:
+            pairs.append(sorted((int(doc[at]), int(doc[best]))))
+    return pd.DataFrame(pairs, columns=["head", "doc"], dtype="int64")
 
 
 def banded(texts: DataFrame) -> DataFrame:
@@ -182,13 +180,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc"), packed], ["doc", "shingles"])
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc`` and ``shingles`` of the texts whose ``doc`` is wanted."""
+    # The wanted ids grow with the corpus: never send them to all tasks.
+    chosen = texts.join(wanted.select("doc").distinct().hint("merge"), "doc", "left_semi")
+    return map_arrow(chosen.select("doc", "text"), _sets, "doc long, shingles array<int>")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of 0.8 or more."""
-    wanted = pairs.select(F.explode(F.array("head", "doc")).alias("doc")).distinct()
-    sets = stored(
-        map_arrow(texts.join(wanted, "doc", "left_semi").select("doc", "text"), _sets, "doc long, shingles array<int>"),
-        "shingles",
-    )
     heading = sets.select(F.col("doc").alias("head"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     return (
@@ -212,16 +212,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = sketches.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     texts = stored(first.select("content", F.col("first.doc_id").alias("doc"), "first.signature"), "texts")
     signed = texts.select("doc", "signature")
-    written = documents.select(F.col("doc_id").alias("doc"), "text")
-
     buckets = stored(banded(signed), "buckets")
-    links = stored(verified(stored(candidates(buckets, signed), "pairs"), written), "links")
-    pairs = stored(remaining_candidates(buckets, signed, components(links)), "pairs")
-    more = verified(pairs, written)
+    written = documents.select(F.col("doc_id").alias("doc"), "text")
+    sets = stored(shingle_sets(written, buckets), "shingles")
+    links = new = stored(verified(candidates(buckets, signed), sets), "links")
+    while not new.isEmpty():
+        pairs = remaining_candidates(buckets, signed, components(links))
+        new = stored(verified(pairs, sets), "links")
+        links = links.unionByName(new)
 
     copies = sketches.join(texts.select("content", "doc"), "content").where("doc_id <> doc")
     copies = copies.select(F.col("doc").alias("head"), F.col("doc_id").alias("doc"))
-    grouped = components(links.unionByName(more).unionByName(copies))
+    grouped = components(links.unionByName(copies))
     return (
         documents.select("doc_id")
         .distinct()
