@@ -35,7 +35,7 @@ REGISTERS = BANDS * BAND_ROWS
 # Estimated similarities are off by about 0.04; pairs down to this far below are verified.
 MARGIN = 0.12
 # Documents of a bucket that all others are compared with.
-HEADS = 4
+HEADS = 2
 BLOCK_DOCUMENTS = 2_000
 
 
