@@ -206,3 +206,19 @@ def test_wire_encode_decodes_to_serving_rows(spark, small):
         F.unix_millis("ingestion_time").alias("ingestion_time"),
     )
     assert decoded.exceptAll(source).count() == 0 and source.exceptAll(decoded).count() == 0
+
+
+def test_late_arrivals_take_any_trade_time(spark):
+    from tradelake.operators.feed import late_arrivals
+
+    now = 1_700_000_000_000
+    rows = [("A", 1, -(2**63), now), ("A", 2, 2**63 - 1, now), ("A", 3, now - 3_600_001, now), ("A", 4, now, now)]
+    trades = spark.createDataFrame(rows, "symbol string, agg_trade_id long, trade_time long, ingestion_time long")
+    assert {r.agg_trade_id: r.delay_ms for r in late_arrivals(trades).collect()} == {1: None, 3: 3_600_001}
+
+
+def test_stray_percent_signs_stay_in_symbols(spark):
+    from tradelake.functions.paths import unescape
+
+    texts = spark.createDataFrame([("a%b%2Fc+%",)], "t string")
+    assert texts.select(unescape("t")).first()[0] == "a%b/c+%"

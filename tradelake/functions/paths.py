@@ -19,9 +19,11 @@ def raw_segment(path, name: str) -> Column:
 
 
 def unescape(text) -> Column:
-    """Decode ``%XX`` escapes as bytes read as UTF-8; empty text gives null."""
+    """Decode ``%XX`` escapes as bytes read as UTF-8; empty text gives null.
+    A percent sign without two hexadecimal digits stays as it is."""
     text = _col(text)
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.try_url_decode(plain)
     return F.when(text != "", decoded)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions import frames as fr
-from tradelake.session import broadcast_if_small, spread_for_cpu
 
 FRAME_COLUMNS = ["value", "arrival_ms", "landed_file"]
 QUARANTINE_REASONS = (fr.MALFORMED, fr.NO_DATA, fr.MISSING_FIELD, fr.WRONG_TYPE)
@@ -27,8 +26,8 @@ def subscribed_streams(symbols: DataFrame) -> DataFrame:
 
 def classify_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """Frames plus the parsed Variant ``_v`` and their ``reject_reason``."""
-    streams = broadcast_if_small(subscribed_streams(symbols).withColumn("_sub", F.lit(True)))
-    parsed = spread_for_cpu(frames).withColumn("_v", fr.parsed_frame("value")).withColumn(
+    streams = subscribed_streams(symbols).withColumn("_sub", F.lit(True))
+    parsed = frames.withColumn("_v", fr.parsed_frame("value")).withColumn(
         "_single", fr.single_json_value("value")
     )
     parsed = parsed.withColumn("_stream_name", fr.stream_name(F.col("_v")))
@@ -87,13 +86,11 @@ def symbol_filter(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     Only the stream name is checked, not the payload.  A frame matches once
     per configured symbol whose stream name equals its stream.
     """
-    configured = broadcast_if_small(
-        symbols.where(F.col("subscribed")).select(
-            F.col("symbol"), fr.stream_of_symbol("symbol").alias("_stream")
-        )
+    configured = symbols.where(F.col("subscribed")).select(
+        F.col("symbol"), fr.stream_of_symbol("symbol").alias("_stream")
     )
     v = fr.parsed_frame("value")
-    candidates = spread_for_cpu(frames).withColumn("_v", v).where(
+    candidates = frames.withColumn("_v", v).where(
         F.coalesce(
             fr.variant_type(F.col("_v"), "$").startswith("OBJECT") & fr.single_json_value("value"),
             F.lit(False),

@@ -20,7 +20,6 @@ from tradelake.functions.timecols import (
     utc_hour,
 )
 from tradelake.schemas import LAKE_FILE_FIELDS
-from tradelake.session import broadcast_if_small
 
 LAKE_COLUMNS = [name for name, _ in LAKE_FILE_FIELDS]
 ADD = "add"
@@ -60,7 +59,7 @@ def lake_scan(lake_rows: DataFrame, commits: DataFrame) -> DataFrame:
     Listed files without rows simply contribute nothing; unlisted files,
     left by failed task attempts, are ignored.
     """
-    files = broadcast_if_small(committed_files(commits))
+    files = committed_files(commits)
     return lake_rows.join(files, "file_path", "inner").select(
         "symbol", *LAKE_COLUMNS, "date", "hour"
     )
@@ -165,14 +164,14 @@ def late_routing(lake_rows: DataFrame, commits: DataFrame, late_ms: int = 3_600_
     added = commits.where(F.col("action") == ADD).select(
         "file_path", "batch_id", F.unix_millis("committed_at").alias("_committed_ms")
     ).distinct()
-    added = broadcast_if_small(with_path_partitions(added))
+    added = with_path_partitions(added)
     rows = lake_rows.join(added, "file_path", "inner")
-    lateness = F.col("_committed_ms") - F.col("trade_time")
+    lateness = F.try_subtract("_committed_ms", "trade_time")
     in_place = F.coalesce(
         (F.col("date") == utc_date("trade_time")) & (F.col("hour") == utc_hour("trade_time")),
         F.lit(False),
     )
-    return rows.where(lateness > late_ms).select(
+    return rows.where(F.col("trade_time") < F.col("_committed_ms") - late_ms).select(
         "batch_id",
         "file_path",
         "agg_trade_id",

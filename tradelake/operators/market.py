@@ -26,7 +26,7 @@ from tradelake.functions.timecols import (
 )
 from tradelake.operators.sequences import previous_values, running_aggregate
 from tradelake.operators.serving import dedupe_trades
-from tradelake.session import broadcast_if_small, ship_package
+from tradelake.session import ship_package
 
 SEQUENCE_ORDER = ["trade_time", "agg_trade_id"]
 
@@ -144,7 +144,7 @@ def largest_trades_per_symbol(serving: DataFrame, k: int = 3) -> DataFrame:
 
 def volume_by_quote_asset(serving: DataFrame, symbols: DataFrame) -> DataFrame:
     """Daily trades, traded symbols and value per quote asset."""
-    listing = broadcast_if_small(symbols.select("symbol", "quote_asset"))
+    listing = symbols.select("symbol", "quote_asset")
     trades = priced_trades(serving).join(listing, "symbol", "inner")
     return trades.groupBy("quote_asset", utc_date(millis("trade_time")).alias("date")).agg(
         F.count(F.lit(1)).alias("trades"),
@@ -312,7 +312,7 @@ def trade_size_histogram(serving: DataFrame) -> DataFrame:
 
 
 def fills_per_trade_stats(serving: DataFrame) -> DataFrame:
-    fills = F.col("last_trade_id") - F.col("first_trade_id") + 1
+    fills = F.try_add(F.try_subtract("last_trade_id", "first_trade_id"), F.lit(1))
     trades = dedupe_trades(serving).withColumn("_fills", fills)
     return trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("trades"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import lake
 from tradelake.operators.serving import with_month
-from tradelake.session import broadcast_if_small, fresh_dir
+from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     LAKE_TABLE,
     SERVING_TABLE_COLUMNS,
@@ -60,32 +60,21 @@ def missing_lake_files(spark: SparkSession, root: str) -> DataFrame:
     return lake.missing_lake_files(commits, rows)
 
 
-def distinct_trades_approx(spark: SparkSession, root: str, exact_below: int = 2_000) -> DataFrame:
+def distinct_trades_approx(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct trades per lake date.
 
-    The estimate is a HyperLogLog++ sketch (1% standard error), merged per
-    task before the shuffle.  Dates whose estimate is under ``exact_below``
-    are counted exactly instead, so small dates are never approximate.
+    The estimate is a theta sketch that keeps up to 65,536 trades, merged per
+    task before the shuffle: exact up to about that number, and off by about
+    0.4% beyond it.
     """
-    scanned = lake.lake_scan(*_lake(spark, root))
-    trade = F.struct("symbol", "agg_trade_id")
-    approx = scanned.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(trade, 0.01).alias("_approx"),
-    )
-    small = broadcast_if_small(approx.where(F.col("_approx") < exact_below).select("date"))
-    exact = (
-        scanned.join(small, scanned["date"].eqNullSafe(small["date"]), "left_semi")
-        .select("date", "symbol", "agg_trade_id")
-        .distinct()
+    trade = F.concat(F.coalesce("symbol", F.lit("")), F.lit("\n"), F.col("agg_trade_id").cast("string"))
+    return (
+        lake.lake_scan(*_lake(spark, root))
         .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = approx.join(exact, approx["date"].eqNullSafe(exact["date"]), "left")
-    return joined.select(
-        approx["date"],
-        "rows",
-        F.coalesce(F.col("_exact"), F.col("_approx")).alias("approx_trades"),
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(trade, 16)).alias("approx_trades"),
+        )
     )
 
 

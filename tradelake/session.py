@@ -1,17 +1,11 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and code for the executors."""
 
 import os
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a lookup side that is broadcast to every task.  Larger
-# sides are joined by a shuffle, where adaptive execution can still split skew.
-BROADCAST_MAX_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
@@ -43,15 +37,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join only when the side is proven small by a count."""
-    if df.isStreaming:
-        return df
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 _SHIPPED = set()
 
 
@@ -80,19 +65,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over at least one partition per core before CPU-heavy
-    per-row work (JSON validation, binary decoding).
-
-    A large input already has far more scan partitions than cores and is
-    returned as it is; only an input read as a few splits (a small file) is
-    shuffled round-robin, so it is not validated on a single core.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
