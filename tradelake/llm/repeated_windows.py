@@ -264,9 +264,10 @@ def _merged(spans: list[dict], size: int) -> list[list[int]]:
 
 
 def _texts(part: pa.RecordBatch) -> Iterator[tuple[bytes, list[list[int]]]]:
+    """Each text and its ranges to remove; the spans are the last column."""
     data, offsets = text_bytes(part.column("text"))
     data = data.tobytes()
-    for row, spans in enumerate(part.column("spans").to_pylist()):
+    for row, spans in enumerate(part.columns[-1].to_pylist()):
         text = data[offsets[row] : offsets[row + 1]]
         yield text, _merged(spans or [], len(text))
 
@@ -304,7 +305,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 inner.append([a, b])
             kept.append(b"".join(_kept(text, inner)).decode())
         at = part.schema.get_field_index("text")
-        yield part.set_column(at, "text", pa.array(kept, pa.string())).drop_columns(["spans"])
+        yield part.set_column(at, "text", pa.array(kept, pa.string())).select(part.schema.names[:-1])
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,12 +321,13 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFra
     """The documents with the texts that stay, and ``n_chars`` brought up to
     date if there is such a column.  A document of which nothing stays goes;
     one that was empty before stays."""
-    spans = repeated_spans(documents, window)
-    inputs = documents.join(spans.withColumnRenamed("spans", "_spans"), documents["doc_id"] == F.col("doc"), "left").drop("doc")
-    changed = inputs.where("_spans is not null").withColumnRenamed("_spans", "spans")
+    key, found = (name + "_" * max(map(len, documents.columns)) for name in ("doc", "spans"))  # names that no column has
+    spans = repeated_spans(documents, window).toDF(key, found)
+    inputs = documents.join(spans, documents["doc_id"] == spans[key], "left").drop(key)
+    changed = inputs.where(F.col(found).isNotNull())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    cleaned = map_arrow(changed.select(*documents.columns, "spans"), _cleaned, schema).where("text <> ''")
+    cleaned = map_arrow(changed.select(*documents.columns, found), _cleaned, schema).where("text <> ''")
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(kind))
-    return inputs.where("_spans is null").select(documents.columns).unionByName(cleaned.select(documents.columns))
+    return inputs.where(F.col(found).isNull()).select(documents.columns).unionByName(cleaned.select(documents.columns))
