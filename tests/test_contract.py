@@ -15,6 +15,9 @@ CASES = [
     (OK.replace('"42000.00"', '"abc"'), None),
     (OK.replace('"42000.00"', '""'), None),
     ('{"stream":"želta@aggTrade","data":{"s":"X","a":1,"p":"1","q":"1","f":1,"l":1,"T":1,"m":true}}', None),
+    (OK.replace('"M":true', '"M":true,"M":false'), None),
+    (OK.replace("1700000000000", "9223372036854775807"), None),
+    (OK.replace("1700000000000", "-9223372036854775808"), None),
     (OK + " {}", "malformed"),
     (OK + "x", "malformed"),
     (OK[:-3], "malformed"),

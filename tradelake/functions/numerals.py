@@ -9,8 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-# Longest digit string multiplied exactly as a decimal(19, 0).
-EXACT_DIGITS = 19
+# Digits of one part in a long multiplication; products of two parts and their
+# sums stay far below the largest long.
+PART_DIGITS = 6
 
 
 def _col(c) -> Column:
@@ -34,18 +35,37 @@ def _digits(text) -> Column:
     return digits, frac
 
 
+def _parts(digits: Column) -> Column:
+    """A digit string as numbers of ``PART_DIGITS`` digits, the last ones first."""
+    n = F.greatest(F.ceil(F.length(digits) / PART_DIGITS), F.lit(1)).cast("int")
+    padded = F.lpad(digits, n * PART_DIGITS, "0")
+    return F.transform(
+        F.sequence(n - 1, F.lit(0), F.lit(-1)),
+        lambda k: F.substring(padded, k * PART_DIGITS + 1, F.lit(PART_DIGITS)).cast("long"),
+    )
+
+
 def product_decade(a, b) -> Column:
     """floor(log10(a * b)) of two positive plain decimal numerals, exactly.
 
     With a = A / 10^i and b = B / 10^j for integers A and B, the product has
-    ``len(A * B) - 1 - i - j`` as its decade; A * B is formed exactly as a
-    decimal when both have at most 19 digits, which covers any realistic
-    price and quantity.  Longer numerals fall back to the double logarithm.
+    ``len(A * B) - 1 - i - j`` as its decade.  A * B is multiplied part by part
+    from the right, so numerals of any length are exact; only the leading part
+    is kept.
     """
     da, fa = _digits(a)
     db, fb = _digits(b)
-    exact = (F.length(da) <= EXACT_DIGITS) & (F.length(db) <= EXACT_DIGITS)
-    prod = da.cast("decimal(19,0)") * db.cast("decimal(19,0)")
-    exact_decade = F.length(prod.cast("decimal(38,0)").cast("string")) - 1 - fa - fb
-    approx = F.floor(F.log10(value_of(a) * value_of(b)))
-    return F.when(exact, exact_decade).otherwise(approx).cast("int")
+    x, y = _parts(da), _parts(db)
+    last = F.size(x) + F.size(y) - 2
+
+    def column_sum(k: Column) -> Column:
+        places = F.sequence(F.greatest(F.lit(0), k - F.size(y) + 1), F.least(k, F.size(x) - 1))
+        return F.aggregate(places, F.lit(0).cast("long"), lambda total, i: total + F.get(x, i) * F.get(y, k - i))
+
+    leading = F.aggregate(
+        F.sequence(F.lit(0), last),
+        F.lit(0).cast("long"),
+        lambda carried, k: ((carried - F.pmod(carried, F.lit(10**PART_DIGITS))) / 10**PART_DIGITS).cast("long")
+        + column_sum(k),
+    )
+    return (last * PART_DIGITS + F.length(leading.cast("string")) - 1 - fa - fb).cast("int")

@@ -58,13 +58,15 @@ def millis(ts) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def fits_timestamp(ms) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds."""
+    return _col(ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+
+
 def to_timestamp_ms(ms) -> Column:
     """Timestamp of epoch milliseconds; null outside the timestamp range
     instead of failing the job."""
-    ms = _col(ms)
-    return F.when(
-        ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms)
-    )
+    return F.when(fits_timestamp(ms), F.timestamp_millis(_col(ms)))
 
 
 def floor_timestamp(ts, unit_ms: int) -> Column:

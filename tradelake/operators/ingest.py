@@ -25,7 +25,12 @@ def subscribed_streams(symbols: DataFrame) -> DataFrame:
 
 
 def classify_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Frames plus the parsed Variant ``_v`` and their ``reject_reason``."""
+    """Frames plus the parsed Variant ``_v`` and their ``reject_reason``.
+
+    A key that stands twice in an object is no error, its last value counts;
+    the session is set to parse that way.
+    """
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     streams = subscribed_streams(symbols).withColumn("_sub", F.lit(True))
     parsed = frames.withColumn("_v", fr.parsed_frame("value")).withColumn(
         "_single", fr.single_json_value("value")

@@ -9,8 +9,10 @@ from tradelake.operators import feed, ingest, lake, wire
 from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     SERVING_TABLE_COLUMNS,
-    create_serving_table,
+    open_serving_table,
     read_serving,
+    register_partitions,
+    table_of,
     write_parquet,
     write_serving,
 )
@@ -109,17 +111,20 @@ def frames_to_serving(spark: SparkSession, root: str, out: str = None, table: st
     """End-to-end backfill: landed frames straight into the serving layout.
 
     Rejected frames are quarantined; accepted ones are written partitioned by
-    symbol and month, each file sorted by symbol, trade time and id.
+    symbol and month, each file sorted by symbol, trade time and id, and
+    appended to the table, which is created if absent and named after the
+    folder ``out`` unless ``table`` names it.
     """
     out = out or fresh_dir(spark, "frames_to_serving")
     frames, symbols = _frames(spark, root)
     classified = ingest.classify_frames(frames, symbols)
     write_parquet(ingest.rejects_from_classified(classified), f"{out}/quarantine")
     rows = serving_rows_from_trades(ingest.trades_from_classified(classified))
-    if table:
-        create_serving_table(spark, table, f"{out}/serving")
-    write_serving(rows, f"{out}/serving")
-    return read_serving(spark, f"{out}/serving").select(*SERVING_TABLE_COLUMNS)
+    table = table or table_of(out)
+    location = open_serving_table(spark, table, f"{out}/serving")
+    write_serving(rows, location)
+    register_partitions(spark, table)
+    return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
 
 
 def arrival_throughput(spark: SparkSession, root: str) -> DataFrame:

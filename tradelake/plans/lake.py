@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.timecols import fits_timestamp
 from tradelake.operators import lake
 from tradelake.operators.serving import with_month
 from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     LAKE_TABLE,
     SERVING_TABLE_COLUMNS,
-    create_serving_table,
     file_log,
+    open_serving_table,
     read_serving,
+    register_partitions,
+    table_of,
     write_lake,
     write_parquet,
     write_serving,
@@ -84,12 +87,21 @@ def lake_serving_rows(lake_rows: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def lake_to_serving(spark: SparkSession, root: str, out: str = None, table: str = None) -> DataFrame:
-    """Load the committed lake into the serving layout; returns it read back."""
+    """Append the committed lake to the serving table; returns the table's rows.
+
+    The table is created over ``out`` if absent, named after that folder unless
+    ``table`` names it.  Trade and ingestion times that no timestamp can hold
+    are null there; ``out/times_out_of_range`` keeps those rows as they were.
+    """
     out = out or fresh_dir(spark, "lake_to_serving")
-    if table:
-        create_serving_table(spark, table, f"{out}/serving")
-    write_serving(lake_serving_rows(*_lake(spark, root)), f"{out}/serving")
-    return read_serving(spark, f"{out}/serving").select(*SERVING_TABLE_COLUMNS)
+    table = table or table_of(out)
+    location = open_serving_table(spark, table, f"{out}/serving")
+    rows, commits = _lake(spark, root)
+    write_serving(lake_serving_rows(rows, commits), location)
+    register_partitions(spark, table)
+    unheld = rows.where(~fits_timestamp("trade_time") | ~fits_timestamp("ingestion_time"))
+    write_parquet(lake.lake_scan(unheld, commits), f"{out}/times_out_of_range")
+    return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
 
 
 def compact_lake(lake_rows: DataFrame, commits: DataFrame, new_root: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """File-based sinks.  Paths are any Hadoop URI (``file:``, ``s3a:``, ...)."""
 
 import contextlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from tradelake.functions.paths import unescape
 from tradelake.schemas import LAKE_FILE_FIELDS, SERVING_FIELDS
 
 LAKE_PARTITIONS = ("symbol", "date", "hour")
@@ -127,12 +129,30 @@ def create_serving_table(spark: SparkSession, name: str, location: str) -> None:
     )
 
 
+def open_serving_table(spark: SparkSession, name: str, location: str) -> str:
+    """Create the serving table over ``location`` if it is absent; returns the
+    folder that it stands on, to which loads append."""
+    create_serving_table(spark, name, location)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
+def register_partitions(spark: SparkSession, name: str) -> None:
+    """Make the symbol and month folders written since show in the table."""
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
+def table_of(folder: str) -> str:
+    """Table name made from the last part of a folder's path."""
+    return re.sub(r"\W", "_", folder.rstrip("/").rsplit("/", 1)[-1], flags=re.ASCII)
+
+
 def repoint_table(spark: SparkSession, name: str, location: str) -> None:
     """Switch a table to a new location and pick up its partitions; the old
     files stay untouched until the switch and are not deleted."""
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+    register_partitions(spark, name)
 
 
 def file_log(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
@@ -147,11 +167,11 @@ def file_log(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "length")
+        .select(unescape("_metadata.file_path").alias("file_path"), "length")
     )
     return listing.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
-        F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        "file_path",
         F.col("length").alias("file_size"),
         F.lit("add").alias("action"),
         F.current_timestamp().alias("committed_at"),

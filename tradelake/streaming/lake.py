@@ -3,13 +3,13 @@ and the incremental serving load of newly committed lake files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tradelake.functions import paths
 from tradelake.operators import lake, topic, wire
 from tradelake.operators.serving import with_month
 from tradelake.plans.topic import decoded_lake_rows
 from tradelake.schemas import LAKE_ROWS, TOPIC_RECORDS
-from pyspark.sql.types import LongType, StructField, StructType
-
 from tradelake.sinks.files import (
     LAKE_PARTITIONS,
     SERVING_TABLE,
@@ -22,6 +22,9 @@ from tradelake.sinks.files import (
 from tradelake.streaming import DEFAULT_TRIGGER
 from tradelake.streaming.common import file_stream, start, write_batch
 
+BATCH = StructField("batch_id", LongType(), True)
+LAKE_FILE = StructType([field for field in LAKE_ROWS.fields if field.name != "file_path"])
+
 
 def starting_offsets(points: DataFrame, topic_name: str = wire.TRADES_TOPIC) -> str:
     """Kafka ``startingOffsets`` JSON for per-partition resume offsets.  One
@@ -92,32 +95,57 @@ def read_stream_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     return read_lake(spark, lake_root)
 
 
+def lake_file_stream(spark: SparkSession, lake_root: str, max_files: int = None) -> DataFrame:
+    """Rows of the files that land in a lake, with ``file_path`` taken from
+    each file's own location."""
+    reader = spark.readStream.schema(LAKE_FILE).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(lake_root).select(paths.unescape("_metadata.file_path").alias("file_path"), "*")
+
+
 def lake_to_serving_stream(
-    spark: SparkSession, lake_files: str, commits: DataFrame, serving: str, checkpoint: str,
-    trigger: dict = None, max_files: int = None,
+    rows: DataFrame, commits: DataFrame, serving: str, checkpoint: str, trigger: dict = None
 ):
-    """Load newly landed lake files into the serving table, each exactly once.
+    """Load each committed lake file into the serving table exactly once.
 
-    The file source remembers loaded files in the checkpoint.  Each batch
-    keeps rows of committed files, sorts them by symbol, trade time and id,
-    and writes them partitioned by symbol and month under its own batch
-    folder with dynamic overwrite, so a replayed batch replaces its output.
+    ``rows`` and ``commits`` are streams of lake rows with their file_path and
+    of the commit log.  A file may arrive before or after its commit: rows
+    without one wait beside the checkpoint and are loaded by the batch that
+    brings it.  What a batch loads depends only on the batches up to it, and
+    all it writes lies in folders of its own that a replay replaces.
     """
-    rows = file_stream(spark, lake_files, LAKE_ROWS, max_files)
+    added = commits.where(F.col("action") == lake.ADD).select("file_path", F.lit(True).alias("commit"))
+    events = rows.unionByName(added, allowMissingColumns=True)
+    listed, waiting = f"{checkpoint}/listed_files", f"{checkpoint}/waiting_rows"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        scanned = lake.lake_scan(batch, commits)
-        shaped = with_month(lake.serving_rows(scanned))
-        with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
-            write_batch(serving_sorted(shaped), serving, batch_id, partition_by=SERVING_PARTITIONS)
-
-    return start(rows, each_batch, checkpoint, trigger)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            write_batch(batch.where("commit").select("file_path").distinct(), listed, batch_id)
+            known = spark.read.schema("file_path string, batch_id long").parquet(listed).where(F.col("batch_id") <= batch_id)
+            first = known.groupBy("file_path").agg(F.min("batch_id").alias("since"))
+            arrived = batch.where("commit is null").drop("commit")
+            write_batch(arrived.join(first, "file_path", "left_anti"), waiting, batch_id)
+            earlier = spark.read.schema(StructType(LAKE_ROWS.fields + [BATCH])).parquet(waiting)
+            earlier = earlier.where(F.col("batch_id") < batch_id).drop("batch_id")
+            released = earlier.join(first.where(F.col("since") == batch_id), "file_path", "left_semi")
+            ready = arrived.join(first, "file_path", "left_semi").unionByName(released)
+            located = lake.with_path_partitions(ready)
+            with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+                shaped = serving_sorted(with_month(lake.serving_rows(located)))
+                write_batch(shaped, serving, batch_id, partition_by=SERVING_PARTITIONS)
+        finally:
+            batch.unpersist()
+
+    return start(events, each_batch, f"{checkpoint}/query", trigger)
 
 
 def read_serving_output(spark: SparkSession, serving: str) -> DataFrame:
     """Serving rows written by ``lake_to_serving_stream``, partition values
     read with their declared types ('007' stays text)."""
-    schema = StructType(SERVING_TABLE.fields + [StructField("batch_id", LongType(), True)])
+    schema = StructType(SERVING_TABLE.fields + [BATCH])
     return (
         spark.read.schema(schema)
         .option("basePath", serving)
