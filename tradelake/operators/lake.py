@@ -4,8 +4,7 @@ The lake is a set of files under ``symbol=/date=/hour=`` folders and a
 commit log listing the files each write committed.  Files a failed task
 attempt left behind are in the folders but not in the log, so every reader
 goes through the log.  Path decoding runs once per file, on the commit log
-side, and is joined to the rows; the log is broadcast only after a size
-check.
+side, and is joined to the rows.
 """
 
 from pyspark.sql import DataFrame

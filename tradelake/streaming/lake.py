@@ -66,7 +66,7 @@ def resume_topic_to_lake(
     stream = topic_stream(spark, records_source, max_files=max_files)
     pending = (
         wire.trades_topic(stream)
-        .join(F.broadcast(points), "partition", "left")
+        .join(points, "partition", "left")
         .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
         .drop("resume_offset")
     )
