@@ -9,6 +9,7 @@ from tradelake.functions.numerals import product_decade
 from tradelake.operators import lake
 from tradelake.operators.serving import with_month
 from tradelake.plans import lake as lake_jobs
+from tradelake.plans import serving as serving_jobs
 from tradelake.schemas import LAKE_COMMITS
 from tradelake.sinks.files import file_log, write_lake
 from tradelake.streaming.common import file_stream, run_until_done
@@ -81,3 +82,11 @@ def test_decade_of_a_product_is_exact(spark, a, b):
         decade += 1
     row = spark.createDataFrame([(a, b)], "a string, b string").select(product_decade("a", "b")).first()
     assert row[0] == decade
+
+
+def test_compaction_moves_the_table(spark, small, tmp_path):
+    lake_jobs.lake_to_serving(spark, small, f"{tmp_path}/load", "compacted_trades")
+    moved = serving_jobs.serving_compaction(spark, small, f"{tmp_path}/compacted", "compacted_trades")
+    table = spark.table("compacted_trades").select(moved.columns)
+    assert table.exceptAll(moved).isEmpty() and moved.exceptAll(table).isEmpty()
+    spark.sql("DROP TABLE compacted_trades")

@@ -10,6 +10,7 @@ from tradelake.sinks.files import (
     create_serving_table,
     read_serving,
     repoint_table,
+    table_of,
     write_parquet,
     write_serving,
 )
@@ -79,9 +80,11 @@ def compact_serving(spark: SparkSession, rows: DataFrame, location: str, table:
     return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
 
 
-def serving_compaction(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+def serving_compaction(spark: SparkSession, root: str, out: str = None, table: str = None) -> DataFrame:
+    """Compact the serving rows under ``out`` and point the table there, which
+    is named after that folder unless ``table`` names it."""
     out = out or fresh_dir(spark, "serving_compaction")
-    return compact_serving(spark, _serving(spark, root), f"{out}/serving")
+    return compact_serving(spark, _serving(spark, root), f"{out}/serving", table or table_of(out))
 
 
 # ---------------------------------------------------------------------------

@@ -129,12 +129,15 @@ def create_serving_table(spark: SparkSession, name: str, location: str) -> None:
     )
 
 
+def _described(spark: SparkSession, name: str, what: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == what).first()["data_type"]
+
+
 def open_serving_table(spark: SparkSession, name: str, location: str) -> str:
     """Create the serving table over ``location`` if it is absent; returns the
     folder that it stands on, to which loads append."""
     create_serving_table(spark, name, location)
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
-    return described.first()["data_type"]
+    return _described(spark, name, "Location")
 
 
 def register_partitions(spark: SparkSession, name: str) -> None:
@@ -149,9 +152,15 @@ def table_of(folder: str) -> str:
 
 
 def repoint_table(spark: SparkSession, name: str, location: str) -> None:
-    """Switch a table to a new location and pick up its partitions; the old
-    files stay untouched until the switch and are not deleted."""
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    """Put a serving table on a new location, with the partitions there.
+
+    Known partitions would keep their old folders, so the table's entry is made
+    anew.  Only external tables are taken: with them no file is deleted.
+    """
+    if _described(spark, name, "Type") != "EXTERNAL":
+        raise ValueError(f"{name} owns its files; only an external table can be moved")
+    spark.sql(f"DROP TABLE {name}")
+    create_serving_table(spark, name, location)
     register_partitions(spark, name)
 
 
