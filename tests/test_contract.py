@@ -2,6 +2,7 @@
 
 import pytest
 
+from tradelake.plans import ingest as ingest_jobs
 from tradelake.operators import ingest
 
 SYMBOLS = [("BTCUSDT", True), ("ETHUSDT", False), ("ŽELTA", True)]
@@ -68,3 +69,32 @@ def test_accepted_plus_rejected_is_everything(checked):
     _, frames, symbols = checked
     counts = ingest.delivery_counts(frames, symbols)
     assert counts.groupBy().sum("frames").first()[0] == len(CASES)
+
+
+def test_quarantine_replay_recovers_only_harmless_faults(spark, tmp_path):
+    # Frames made up for the test.
+    def frame(**changed):
+        data = {"s": '"AB"', "a": "1", "p": '"1.0"', "q": '"2"', "f": "3", "l": "4", "T": "5", "m": "true"} | changed
+        return '{"stream": "ab@aggTrade", "data": {%s}}' % ", ".join(f'"{k}": {v}' for k, v in data.items())
+
+    recovered = {
+        frame(a='"-7"', p="1.50"): (-7, "1.50", "2"),
+        frame(q="1e5", p="10"): (1, "10", "1e5"),
+        frame(T='"9223372036854775807"', q='"a\\u00e9 "'): (1, "1.0", "aé "),
+    }
+    kept = [
+        frame(a="1.0"), frame(a="1e2"), frame(a='"1.0"'), frame(a='" 1"'), frame(a='"1\\n"'), frame(a='"+1"'),
+        frame(l='"9223372036854775808"'), frame(m='"true"'), frame(s="5", p="1"), frame(p="true"), frame(p="[1]"),
+        frame(f="null"), "{",
+    ]
+    texts = [*recovered, *kept, frame()]
+    folder = str(tmp_path)
+    frames = spark.createDataFrame([(t, 9, "f") for t in texts], "value string, arrival_ms long, landed_file string")
+    frames.write.parquet(f"{folder}/trade_frames.parquet")
+    symbols = spark.createDataFrame([("AB", True)], "symbol string, subscribed boolean")
+    symbols.write.parquet(f"{folder}/symbols.parquet")
+    rows = ingest_jobs.quarantine_replay(spark, folder, out=f"{folder}/out").collect()
+    assert sorted((r.agg_trade_id, r.price, r.quantity) for r in rows) == sorted(recovered.values())
+    assert {r.ingestion_time for r in rows} == {9}
+    left = spark.read.parquet(f"{folder}/out/quarantine").collect()
+    assert sorted(r.value for r in left) == sorted(kept)

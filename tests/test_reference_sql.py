@@ -4,7 +4,7 @@ on the odd tables (nulls, repeated rows and repeated keys)."""
 import pytest
 
 import oracle
-from tradelake.plans import ingest, lake, market, serving, topic
+from tradelake.plans import history, ingest, lake, market, serving, topic
 
 CASES = [
     (ingest, "record_contract", "RECORD_CONTRACT_SQL"),
@@ -49,6 +49,12 @@ CASES = [
     (market, "ingestion_latency_stats", "INGESTION_LATENCY_STATS_SQL"),
     (market, "fills_per_trade_stats", "FILLS_PER_TRADE_STATS_SQL"),
     (market, "trade_size_histogram", "TRADE_SIZE_HISTOGRAM_SQL"),
+    (market, "taker_markouts", "TAKER_MARKOUTS_SQL"),
+    (market, "daily_return_correlation", "DAILY_RETURN_CORRELATION_SQL"),
+    (ingest, "quarantine_trend", "QUARANTINE_TREND_SQL"),
+    (ingest, "feed_silence_minutes", "FEED_SILENCE_MINUTES_SQL"),
+    (history, "serving_lake_reconciliation", "SERVING_LAKE_RECONCILIATION_SQL"),
+    (history, "hourly_bar_restatement", "HOURLY_BAR_RESTATEMENT_SQL"),
 ]
 
 

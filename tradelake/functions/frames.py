@@ -44,6 +44,8 @@ WRONG_TYPE = "wrong_type"
 
 # JSON string literals, escapes included, matched without backtracking.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The next number outside string literals, after anything else.
+_NUMBER_AFTER_OTHERS = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
 # Rounds of pair removal tried before walking the brackets one by one.
 _PAIR_ROUNDS = 4
 # JSON white space: space, tab, line feed and carriage return.
@@ -155,3 +157,26 @@ def trade_fields(v: Column) -> list:
     # try_variant_get: a filter pushed below the contract check must not fail
     # on a rejected frame's value; on accepted frames it equals variant_get.
     return [F.try_variant_get(v, f"$.data.{key}", dtype).alias(name) for key, name, dtype in KEY_FIELDS]
+
+
+def lenient_trade(value: str, v: Column, ingestion_time: str) -> Column:
+    """The trade record of a complete frame that may quote its integers and
+    spell price and quantity as numbers, or null if it has other faults.
+    Numbers become text exactly as the frame spells them."""
+    # Parsing would respell numbers, so all of them are put in quotes first.
+    quoted = F.regexp_replace(F.col(value), _NUMBER_AFTER_OTHERS, '$1"$2"')
+    spelled = F.from_json(quoted, "data struct<p: string, q: string>")["data"]
+    fields, valid = [], F.lit(True)
+    for key, name, dtype in KEY_FIELDS:
+        path = f"$.data.{key}"
+        found = variant_type(v, path)
+        if dtype == "bigint":
+            text = F.when(found.isin("BIGINT", "STRING"), F.try_variant_get(v, path, "string"))
+            field = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+        elif key in ("p", "q"):
+            field = F.when((found == "STRING") | (found == "BIGINT") | found.rlike("^(DECIMAL|DOUBLE|FLOAT)"), spelled[key])
+        else:
+            field = F.when(found == dtype.upper(), F.try_variant_get(v, path, dtype))
+        fields.append(field.alias(name))
+        valid = valid & field.isNotNull()
+    return F.when(valid, F.struct(*fields, F.col(ingestion_time).alias("ingestion_time")))

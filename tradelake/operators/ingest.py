@@ -127,3 +127,11 @@ def keyed_records(trades: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Data
         symbol_key("symbol").alias("key"),
         topic_partition(symbol_key("symbol"), partitions).alias("partition"),
     )
+
+
+def replayed_quarantine(frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Quarantine rows with ``trade``: the trade record of a frame whose only
+    fault is a quoted integer or an unquoted price or quantity, else null."""
+    rejects = classify_frames(frames, symbols).where(F.col("reject_reason").isin(*QUARANTINE_REASONS))
+    trade = F.when(F.col("reject_reason") == fr.WRONG_TYPE, fr.lenient_trade("value", F.col("_v"), "arrival_ms"))
+    return rejects.select(*FRAME_COLUMNS, "reject_reason", trade.alias("trade"))

@@ -25,7 +25,8 @@ from tradelake.functions.timecols import (
     utc_date,
 )
 from tradelake.operators.sequences import previous_values, running_aggregate
-from tradelake.operators.serving import dedupe_trades
+from tradelake.operators.serving import COPY_ORDER, dedupe_trades
+from tradelake.schemas import SERVING_COLUMNS
 from tradelake.session import ship_package
 
 SEQUENCE_ORDER = ["trade_time", "agg_trade_id"]
@@ -34,9 +35,11 @@ SEQUENCE_ORDER = ["trade_time", "agg_trade_id"]
 def priced_trades(serving: DataFrame) -> DataFrame:
     """Deduplicated trades with plain decimal text, plus ``px``, ``qty`` and
     ``notional`` as numbers."""
-    kept = dedupe_trades(serving).where(
-        numerals.is_plain_decimal("price") & numerals.is_plain_decimal("quantity")
-    )
+    return priced(dedupe_trades(serving))
+
+
+def priced(trades: DataFrame) -> DataFrame:
+    kept = trades.where(numerals.is_plain_decimal("price") & numerals.is_plain_decimal("quantity"))
     return kept.withColumns(
         {"px": numerals.value_of("price"), "qty": numerals.value_of("quantity")}
     ).withColumn("notional", F.col("px") * F.col("qty"))
@@ -321,3 +324,79 @@ def fills_per_trade_stats(serving: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_fills") == 1, 1)).alias("single_fill"),
         F.count(F.when(F.col("_fills") < 1, 1)).alias("invalid"),
     )
+
+
+def hourly_bar_restatement(serving: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Hourly bars over old and newly arrived trades together, for the hours
+    that gain a trade.  An arrived row that repeats an old trade changes nothing."""
+    old = serving.select(*SERVING_COLUMNS, F.lit(False).alias("new"))
+    both = old.unionByName(arrived.select(*SERVING_COLUMNS, F.lit(True).alias("new")))
+    # The least copy is an old one wherever there is one.
+    best = both.groupBy("symbol", "agg_trade_id").agg(F.min(F.struct("new", *COPY_ORDER)).alias("_best"))
+    trades = priced(best.select("symbol", "agg_trade_id", "_best.*"))
+    bars = trades.groupBy("symbol", floor_timestamp("trade_time", MS_PER_HOUR).alias("bar_start")).agg(
+        *_bar_aggregates(), F.count_if("new").alias("new_trades")
+    )
+    return bars.where("new_trades > 0").select(
+        "symbol",
+        "bar_start",
+        *[_vwap().alias(c) if c == "vwap" else F.col(c) for c in BAR_COLUMNS],
+        (F.col("trades") - F.col("new_trades")).alias("trades_before"),
+        "new_trades",
+    )
+
+
+def taker_markouts(serving: DataFrame, horizon_ms: int = 300_000) -> DataFrame:
+    """Mean log price move from each trade to the symbol's last trade within
+    the horizon, after taker buys and after taker sells.
+
+    Each trade gives two events: its price, and a look at the latest price one
+    horizon later.  A running maximum over the events in time order finds it.
+    """
+    trades = priced_trades(serving).where(F.col("px") > 0).withColumn("_ms", millis("trade_time"))
+    moments = trades.withColumn("look", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "symbol",
+        "agg_trade_id",
+        "is_buyer_maker",
+        "px",
+        "look",
+        F.when(F.col("look"), F.col("_ms") + horizon_ms).otherwise(F.col("_ms")).alias("at"),
+        F.when(~F.col("look"), F.struct("_ms", "agg_trade_id", "px")).alias("tick"),
+    )
+    moments = moments.withColumn("_hour", floor_div("at", MS_PER_HOUR))
+    order = ["at", "look", "agg_trade_id"]
+    seen = running_aggregate(moments, ["symbol"], order, "_hour", "tick", "latest", how="max")
+    later = F.col("latest.px")
+    return seen.where("look").groupBy("symbol", "is_buyer_maker").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.avg(F.log(later / F.col("px"))).alias("mean_move"),
+        F.count_if(later > F.col("px")).alias("rises"),
+        F.count_if(later < F.col("px")).alias("falls"),
+    )
+
+
+def daily_return_correlation(serving: DataFrame, min_days: int = 10) -> DataFrame:
+    """Correlation of daily log returns for every two symbols with enough days
+    in common.  Only one row per symbol and day is joined."""
+    closes = priced_trades(serving).groupBy("symbol", utc_date(millis("trade_time")).alias("date")).agg(
+        F.max_by("px", F.struct("trade_time", "agg_trade_id")).alias("close")
+    )
+    days = Window.partitionBy("symbol").orderBy("date")
+    before = F.lag(F.struct("date", "close")).over(days)
+    returns = (
+        closes.where(F.col("close") > 0)
+        .withColumn("_before", before)
+        .where(F.date_add("_before.date", 1) == F.col("date"))
+        .select("symbol", "date", F.log(F.col("close") / F.col("_before.close")).alias("r"))
+    )
+    a = returns.select("date", F.col("symbol").alias("symbol_a"), F.col("r").alias("a"))
+    b = returns.select("date", F.col("symbol").alias("symbol_b"), F.col("r").alias("b"))
+    # Null, not an error, where the returns of a symbol are all equal.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        a.join(b, "date")
+        .where(F.col("symbol_a") < F.col("symbol_b"))
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.count(F.lit(1)).alias("days"), correlation.alias("correlation"))
+        .where(F.col("days") >= min_days)
+    )

@@ -160,6 +160,25 @@ def frames_lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return feed.pair_reconciliation(parse_frames(spark, root), scanned, "frames", "lake")
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    return feed.quarantine_trend(*_frames(spark, root))
+
+
+def quarantine_replay(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Recover trades from quarantined frames with harmless faults; all others
+    stay in quarantine, in ``out/quarantine``."""
+    out = out or fresh_dir(spark, "quarantine_replay")
+    replayed = ingest.replayed_quarantine(*_frames(spark, root))
+    write_parquet(replayed, f"{out}/replayed")
+    replayed = spark.read.schema(replayed.schema).parquet(f"{out}/replayed")
+    write_parquet(replayed.where("trade is null").drop("trade"), f"{out}/quarantine")
+    return replayed.where("trade is not null").select("trade.*")
+
+
+def feed_silence_minutes(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_silence_minutes(parse_frames(spark, root), read_table(spark, root, "symbols"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names), used
 # by the tests to check the jobs above on small tables.
@@ -266,3 +285,23 @@ offered AS (
 SELECT s.symbol, s.subscribed, s.status, coalesce(acc.accepted, 0) AS accepted, acc.last_arrival,
        coalesce(offered.offered, 0) AS offered
 FROM symbols s LEFT JOIN acc USING (symbol) LEFT JOIN offered USING (symbol)"""
+
+QUARANTINE_TREND_SQL = FRAME_CONTRACT_SQL + r"""
+, checked AS (
+  SELECT DATE '1970-01-01' + CAST(floor(arrival_ms / 86400000) AS INTEGER) AS date, reject_reason FROM c
+  WHERE reject_reason IS DISTINCT FROM 'not_subscribed'),
+days AS (SELECT date, count(*) AS checked FROM checked GROUP BY date)
+SELECT d.date, r.reason AS reject_reason, count(k.date) AS rejected, d.checked, count(k.date) / d.checked AS share
+FROM days d CROSS JOIN (VALUES ('malformed'), ('no_data'), ('missing_field'), ('wrong_type')) r(reason)
+LEFT JOIN checked k ON k.date = d.date AND k.reject_reason = r.reason GROUP BY d.date, r.reason, d.checked"""
+
+FEED_SILENCE_MINUTES_SQL = PARSED_TRADES_SQL + r"""
+, seen AS (SELECT DISTINCT symbol, ingestion_time - ((ingestion_time % 60000) + 60000) % 60000 AS minute FROM trades),
+minutes AS (SELECT minute, row_number() OVER (ORDER BY minute) AS n FROM (SELECT DISTINCT minute FROM seen)),
+silent AS (
+  SELECT s.symbol, m.minute, m.n, row_number() OVER (PARTITION BY s.symbol ORDER BY m.n) AS k
+  FROM (SELECT DISTINCT symbol FROM symbols WHERE subscribed) s CROSS JOIN minutes m
+  WHERE (s.symbol, m.minute) NOT IN (SELECT (symbol, minute) FROM seen))
+SELECT symbol, make_timestamp(min(minute) * 1000) AS silent_from, make_timestamp(max(minute) * 1000) AS silent_to,
+       count(*) AS minutes
+FROM silent GROUP BY symbol, n - k"""

@@ -70,6 +70,14 @@ def fills_per_trade_stats(spark: SparkSession, root: str) -> DataFrame:
     return market.fills_per_trade_stats(_serving(spark, root))
 
 
+def taker_markouts(spark: SparkSession, root: str) -> DataFrame:
+    return market.taker_markouts(_serving(spark, root))
+
+
+def daily_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return market.daily_return_correlation(_serving(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
@@ -202,3 +210,24 @@ SELECT symbol,
             THEN CAST(floor(log10(price::DECIMAL(38, 12) * quantity::DECIMAL(38, 12))) AS INTEGER) END AS bucket,
        count(*) AS trades, sum(notional) AS notional_sum
 FROM priced GROUP BY ALL"""
+
+TAKER_MARKOUTS_SQL = PRICED_TRADES_SQL + r"""
+, seq AS (SELECT symbol, is_buyer_maker, ms, agg_trade_id, px FROM priced WHERE px > 0),
+ticks AS (SELECT symbol, ms, last(px ORDER BY agg_trade_id) AS px FROM seq GROUP BY ALL),
+later AS (SELECT s.*, t.px AS later_px FROM seq s ASOF JOIN ticks t
+          ON s.symbol = t.symbol AND s.ms + 300000 >= t.ms)
+SELECT symbol, is_buyer_maker, count(*) AS trades, avg(ln(later_px / px)) AS mean_move,
+       count(*) FILTER (WHERE later_px > px) AS rises, count(*) FILTER (WHERE later_px < px) AS falls
+FROM later GROUP BY ALL"""
+
+DAILY_RETURN_CORRELATION_SQL = PRICED_TRADES_SQL + r"""
+, closes AS (
+  SELECT symbol, CAST(floor(ms / 86400000) AS INTEGER) AS day, last(px ORDER BY ms, agg_trade_id) AS close
+  FROM priced GROUP BY ALL),
+r AS (
+  SELECT a.symbol, a.day, ln(a.close / b.close) AS r
+  FROM closes a JOIN closes b ON a.symbol = b.symbol AND a.day = b.day + 1 WHERE a.close > 0 AND b.close > 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 10"""
