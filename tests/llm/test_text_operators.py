@@ -99,6 +99,20 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_near_copy_is_found_among_many_less_similar_texts(spark):
+    """Made-up pages in 30 versions each, and a text that shares 82 % with one
+    version and 77 % with the others."""
+    pick = random.Random(11)
+    rows, last = [], {}
+    for page in range(0, 4_000, 100):
+        common, endings = _sentence(pick, 204), [_sentence(pick, 8) for _ in range(30)]
+        rows += [(page + k, f"{common} {ending}", None) for k, ending in enumerate(endings)]
+        rows.append((page + 99, f"{common} {endings[17]} {_sentence(pick, 45)}", None))
+        last[page + 99] = page
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).where(F.col("doc_id") % 100 == 99)
+    assert {r.doc_id: r.group_id for r in groups.collect()} == last
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "head long, doc long")).collect()}

@@ -11,7 +11,8 @@ Documents that agree on a whole band of registers share a bucket.  Of any
 bucket, every document is first compared with a few heads only, so the work is
 linear in its size.  Where that leaves several groups in a bucket, each document
 outside the largest is compared with the others, in blocks of bounded size, and
-tried against the most similar one of another group, until no two groups meet.
+tried against the most similar ones of other groups: first one, then more and
+more, until every pair that may be similar is in one group or was tried.
 Pairs are verified on their exact shingle sets, and linked documents form a
 group.
 """
@@ -37,6 +38,8 @@ MARGIN = 0.12
 # Documents of a bucket that all others are compared with.
 HEADS = 2
 BLOCK_DOCUMENTS = 2_000
+# How many times more partners a document is tried against in each further search.
+PARTNERS_GROWTH = 8
 
 
 def _weighted(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,20 +116,21 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _across(group: pd.DataFrame) -> pd.DataFrame:
+def _across(group: pd.DataFrame, partners: int) -> pd.DataFrame:
     """For each document outside the largest component of a block, the most
-    similar one of another component."""
+    similar ones of other components, and whether any has more than these."""
     group = group.sort_values("doc", ignore_index=True)
     doc = group["doc"].to_numpy()
     signature = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, REGISTERS)
     component, size = np.unique(group["component"], return_inverse=True, return_counts=True)[1:]
-    pairs = []
+    pairs, more = [np.zeros((0, 2), np.int64)], False
     for at in np.flatnonzero(component != size.argmax()):
-        alike = np.where(component == component[at], 0, (signature == signature[at]).mean(axis=1))
-        best = alike.argmax()
-        if alike[best] >= SIMILARITY - MARGIN:
-            pairs.append(sorted((int(doc[at]), int(doc[best]))))
-    return pd.DataFrame(pairs, columns=["head", "doc"], dtype="int64")
+        alike = (signature == signature[at]).mean(axis=1)
+        near = np.flatnonzero((alike >= SIMILARITY - MARGIN) & (component != component[at]))
+        best = doc[near[np.argsort(-alike[near], kind="stable")[:partners]]]
+        pairs.append(np.column_stack([np.minimum(best, doc[at]), np.maximum(best, doc[at])]))
+        more |= len(near) > partners
+    return pd.DataFrame(np.concatenate(pairs), columns=["head", "doc"]).assign(bucket=group["bucket"].iloc[0], more=more)
 
 
 def banded(texts: DataFrame) -> DataFrame:
@@ -153,8 +157,9 @@ def candidates(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     return estimated.where(F.col("alike") >= SIMILARITY - MARGIN).select("head", "doc")
 
 
-def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs (head, doc) across the groups that are left in a bucket."""
+def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFrame, partners: int) -> DataFrame:
+    """Pairs (head, doc) across the groups that are left in a bucket, up to
+    ``partners`` for a document, and whether its bucket has ``more``."""
     component = F.coalesce("component", "doc").alias("component")
     # With one member besides the heads, all pairs have been compared.
     rest = buckets.where(F.col("members") > HEADS + 1).join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
@@ -167,8 +172,11 @@ def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFram
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "component")
     )
-    found = blocks.join(texts, "doc").groupBy("bucket", "low", "high").applyInPandas(_across, "head long, doc long")
-    return found.distinct()
+    return (
+        blocks.join(texts, "doc")
+        .groupBy("bucket", "low", "high")
+        .applyInPandas(lambda group: _across(group, partners), "head long, doc long, bucket long, more boolean")
+    )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,11 +223,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = stored(banded(signed), "buckets")
     written = documents.select(F.col("doc_id").alias("doc"), "text")
     sets = stored(shingle_sets(written, buckets), "shingles")
-    links = new = stored(verified(candidates(buckets, signed), sets), "links")
-    while not new.isEmpty():
-        pairs = remaining_candidates(buckets, signed, components(links))
-        new = stored(verified(pairs, sets), "links")
-        links = links.unionByName(new)
+    tried = stored(candidates(buckets, signed), "pairs")
+    links = stored(verified(tried, sets), "links")
+    partners = 1
+    while not links.isEmpty() and not buckets.isEmpty():
+        found = stored(remaining_candidates(buckets, signed, components(links), partners), "found")
+        pairs = found.select("head", "doc").distinct().join(tried, ["head", "doc"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        tried = tried.unionByName(pairs)
+        links = links.unionByName(stored(verified(pairs, sets), "links"))
+        # Groups only grow, so a bucket without more pairs is done.
+        buckets = stored(buckets.join(found.where("more").select("bucket").distinct(), "bucket", "left_semi"), "buckets")
+        partners *= PARTNERS_GROWTH
 
     copies = sketches.join(texts.select("content", "doc"), "content").where("doc_id <> doc")
     copies = copies.select(F.col("doc").alias("head"), F.col("doc_id").alias("doc"))
