@@ -113,6 +113,16 @@ def test_a_near_copy_is_found_among_many_less_similar_texts(spark):
     assert {r.doc_id: r.group_id for r in groups.collect()} == last
 
 
+def test_repeated_phrases_do_not_hide_near_copies(spark):
+    """Made-up pages, and the same with a phrase appended 60 times."""
+    pick = random.Random(3)
+    pages = [_sentence(pick, 200) for _ in range(5)]
+    rows = [(k, page, None) for k, page in enumerate(pages)]
+    rows += [(k + 10, page + f" {_sentence(pick, 5)}" * 60, None) for k, page in enumerate(pages)]
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {k: k % 10 for k, *_ in rows}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "head long, doc long")).collect()}

@@ -1,11 +1,11 @@
 """Near-duplicate groups by ProbMinHash, banding and exact verification.
 
-A document is its weighted set of five-word shingles.  Each shingle is a
-Poisson process whose rate is its weight; every arrival falls on a random
-register, and a register keeps the shingle that reached it first.  A process
-stops as soon as it is later than the slowest register, so most shingles
+A document is its set of five-word shingles, however often each occurs.  Each
+shingle is a Poisson process, all with the same rate; every arrival falls on a
+random register, and a register keeps the shingle that reached it first.  A
+process stops as soon as it is later than the slowest register, so most shingles
 arrive once.  Two documents agree on a register with the probability Jaccard
-similarity of their shingles.
+similarity of their shingles, which for equal rates is that of the sets.
 
 Documents that agree on a whole band of registers share a bucket.  Of any
 bucket, every document is first compared with a few heads only, so the work is
@@ -42,19 +42,17 @@ BLOCK_DOCUMENTS = 2_000
 PARTNERS_GROWTH = 8
 
 
-def _weighted(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each row, the row, and their number of occurrences."""
+def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each row, and the row."""
     keys = (row.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))
     keys.sort()
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    at = np.flatnonzero(new)
-    count = np.diff(np.append(at, len(keys)))
-    keys = keys[at]
-    return keys & np.uint64((1 << 44) - 1), (keys >> np.uint64(44)).astype(np.int64), count
+    keys = keys[new]
+    return keys & np.uint64((1 << 44) - 1), (keys >> np.uint64(44)).astype(np.int64)
 
 
-def signatures(shingle: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: int, registers: int) -> np.ndarray:
+def signatures(shingle: np.ndarray, row: np.ndarray, rows: int, registers: int) -> np.ndarray:
     """For each row, the low 32 bits of the first shingle on each register."""
     earliest = np.full(rows * registers, np.inf)
     winner = np.zeros(rows * registers, np.uint32)
@@ -65,7 +63,7 @@ def signatures(shingle: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: i
         draws = int(np.clip(65_536 // len(shingle), 1, 64))
         number = (np.arange(step, step + draws, dtype=np.uint64) + np.uint64(1)) * np.uint64(0xA0761D6478BD642F)
         random = mix(shingle[:, None] + number)
-        gaps = -np.log(((random >> np.uint64(12)).astype(np.float64) + 1) / 2.0**52) / weight[:, None]
+        gaps = -np.log(((random >> np.uint64(12)).astype(np.float64) + 1) / 2.0**52)
         arrival = time[:, None] + np.cumsum(gaps, axis=1)
         register = (mix(random) % np.uint64(registers)).astype(np.int64)
         place = (row[:, None] * registers + register).ravel()
@@ -74,7 +72,7 @@ def signatures(shingle: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: i
         winner[place[won]] = shingle[won // draws].astype(np.uint32)
         time = arrival[:, -1]
         active = time < earliest.reshape(rows, registers).max(axis=1)[row]
-        shingle, row, weight, time = shingle[active], row[active], weight[active], time[active]
+        shingle, row, time = shingle[active], row[active], time[active]
         step += draws
     return winner.reshape(rows, registers)
 
@@ -83,7 +81,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", 4 * SLICE_BYTES):
         words = Words.of(part.column("text"))
         hashes, row = words.shingles(SHINGLE_WORDS)
-        found = signatures(*_weighted(hashes, row), part.num_rows, REGISTERS)
+        found = signatures(*_distinct(hashes, row), part.num_rows, REGISTERS)
         # All words in order, as two sums with different weights of each place.
         place = np.arange(len(words.hash), dtype=np.uint64)
         place -= np.repeat(np.cumsum(words.count) - words.count, words.count).astype(np.uint64)
@@ -182,7 +180,7 @@ def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFram
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         hashes, row = Words.of(part.column("text")).shingles(SHINGLE_WORDS)
-        shingle, row, _ = _weighted(hashes, row)
+        shingle, row = _distinct(hashes, row)
         bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
         packed = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle.astype(np.uint32).view(np.int32)))
         yield pa.RecordBatch.from_arrays([part.column("doc"), packed], ["doc", "shingles"])
