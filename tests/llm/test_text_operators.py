@@ -123,6 +123,15 @@ def test_repeated_phrases_do_not_hide_near_copies(spark):
     assert {r.doc_id: r.group_id for r in groups} == {k: k % 10 for k, *_ in rows}
 
 
+def test_members_of_a_bucket_with_one_head_are_compared(spark):
+    signature = {k: np.full(near_duplicates.REGISTERS, k, np.uint32).tobytes() for k in (1, 2)}
+    texts = spark.createDataFrame([(1, signature[1]), (2, signature[2]), (3, signature[2])], "doc long, signature binary")
+    buckets = spark.createDataFrame([(0, k, [1], 3) for k in (1, 2, 3)], "bucket long, doc long, heads array<long>, members long")
+    grouped = spark.createDataFrame([], "node long, component long")
+    found = near_duplicates.remaining_candidates(buckets, texts, grouped, 1).select("head", "doc").distinct().collect()
+    assert [tuple(r) for r in found] == [(2, 3)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "head long, doc long")).collect()}

@@ -159,8 +159,8 @@ def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFram
     """Pairs (head, doc) across the groups that are left in a bucket, up to
     ``partners`` for a document, and whether its bucket has ``more``."""
     component = F.coalesce("component", "doc").alias("component")
-    # With one member besides the heads, all pairs have been compared.
-    rest = buckets.where(F.col("members") > HEADS + 1).join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
+    # With one member besides the heads, all pairs have been compared.  Both heads can be one document.
+    rest = buckets.where(F.col("members") > F.size("heads") + 1).join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
     rest = rest.select("bucket", "doc", component)
     split = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
     split = split.where("low <> high").select("bucket", F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
