@@ -132,6 +132,17 @@ def test_members_of_a_bucket_with_one_head_are_compared(spark):
     assert [tuple(r) for r in found] == [(2, 3)]
 
 
+def test_near_copies_are_found_if_no_text_is_like_a_head(spark, monkeypatch):
+    """Made-up texts in one bucket; its heads are like no other."""
+    pick = random.Random(7)
+    page = _sentence(pick, 200)
+    rows = [(1, _sentence(pick, 200), None), (2, _sentence(pick, 200), None), (3, page, None), (4, f"{page} end", None)]
+    bucket = lambda texts: texts.select(F.lit(0).cast("long").alias("bucket"), "doc", F.expr("array(1L, 2L)").alias("heads"), F.lit(4).alias("members"))
+    monkeypatch.setattr(near_duplicates, "banded", bucket)
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "head long, doc long")).collect()}

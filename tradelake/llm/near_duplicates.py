@@ -224,7 +224,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     tried = stored(candidates(buckets, signed), "pairs")
     links = stored(verified(tried, sets), "links")
     partners = 1
-    while not links.isEmpty() and not buckets.isEmpty():
+    while not buckets.isEmpty():
         found = stored(remaining_candidates(buckets, signed, components(links), partners), "found")
         pairs = found.select("head", "doc").distinct().join(tried, ["head", "doc"], "left_anti")
         pairs = stored(pairs, "pairs")
