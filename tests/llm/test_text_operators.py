@@ -256,6 +256,8 @@ def test_events_fold_into_messages_and_read_back(spark):
         (1, 11, 5, "delta", "assistant", "k"),
         (1, 11, 5, "delta", "assistant", "k"),
         (2, 12, 0, "delta", None, None),
+        (3, 13, 0, "delta", "assistant", "reply"),
+        (3, 14, None, "delta", "user", "no number"),
     ]
     events = spark.createDataFrame(log, "conv_id long, message long, seq long, kind string, role string, text string")
     parts = chat.rendered(chat.final_messages(events))
@@ -265,5 +267,6 @@ def test_events_fold_into_messages_and_read_back(spark):
     assert (found[1].n_turns, found[1].loss_chars) == (2, 8)
     assert found[1].loss_sha256 == hashlib.sha256(b"<turn>ok").hexdigest()
     assert (found[2].n_turns, found[2].loss_chars) == (1, 0)
+    assert found[3].turns_sha256 == hashlib.sha256(b"user\nno number\nassistant\nreply\n").hexdigest()
     assert not parts.where(F.col("formatted").contains("</s>[")).count()
     assert chat.digests(chat.rendered(chat.final_messages(events.limit(0)))).count() == 0

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tradelake.llm.tables import map_arrow
 
 TURN, END = "<turn>", "</turn>\n"
+# Stands for a null sequence number.
+EARLIEST = -(1 << 63)
 
 
 def final_messages(events: DataFrame) -> DataFrame:
@@ -26,8 +28,10 @@ def final_messages(events: DataFrame) -> DataFrame:
     ``text``.  A ``delta`` is added to its message, an ``edit`` replaces it, and
     ``regenerate`` empties it for the deltas that follow.  An event that was
     logged twice counts once; a null text is empty; a message keeps the last
-    role that is not null, or none.
+    role that is not null, or none.  Events with a null ``seq`` come before all
+    others, among themselves in the order of kind and text.
     """
+    events = events.withColumn("seq", F.coalesce("seq", F.lit(EARLIEST)))
     restarts = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq")))
     event = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"))
     folded = events.groupBy("conv_id", "message").agg(
