@@ -245,6 +245,16 @@ def test_distrust_flows_back_over_links(spark):
     }
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    """Made-up pages: 50 hosts link only to a blocked one, another mostly elsewhere."""
+    link = '<a href="https://{}/">x</a>'
+    pages = [(k, f"https://h{k}.org/", link.format("bad.org")) for k in range(50)]
+    pages += [(50, "https://bad.org/", ""), (51, "https://many.org/", "".join(map(link.format, ("bad.org", "c.org", "d.org"))))]
+    rules = spark.createDataFrame([("bad.org", "/", "block")], "host string, path string, verdict string")
+    found = url_filters.judged(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in found} == {k: "block" for k in range(51)} | {51: "allow"}
+
+
 def test_events_fold_into_messages_and_read_back(spark):
     """A made-up log with a discarded draft, an edit and control strings."""
     log = [

@@ -3,8 +3,10 @@
 Rules decide about the pages they fit.  For the others their host decides.
 Trust starts at hosts whose pages the rules allow and follows links; distrust
 starts at hosts whose pages they block and goes from a linked host back to
-those that link to it.  Both are personalised PageRanks over host edges.  A
-host is blocked if its distrust exceeds its trust by a threshold.
+those that link to it.  A host's trust is an average of its own pages and the
+hosts that link to it, its distrust one of its own pages and the hosts it links
+to, so neither depends on how many other hosts have the same neighbour.  A host
+is blocked if its distrust exceeds its trust by a threshold.
 """
 
 import string
@@ -22,7 +24,7 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 DAMPING = 0.85
-# Rank still on its way when the iteration ends, as a share of the start.
+# Most that any host's trust or distrust can still grow when the iteration ends.
 TOLERANCE = 0.05
 # A host without links is blocked if the rules block over half of its pages.
 THRESHOLD = 0.5
@@ -76,25 +78,25 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` from seeds with these columns.
 
-    Each round passes on what the last one brought; a host's rank is the sum of
-    all it got.  A host without links keeps its seed.  What reaches a host
-    without further links stays there.
+    A host's rank is ``damping`` times the mean rank of the hosts it gets rank
+    from, and its seed for the rest; without such hosts it is the seed.  Each
+    round passes on what the last one brought, and the sum is the rank.
     """
 
     def weighted(kind: str, start: str, end: str) -> DataFrame:
         edges = links.select(F.col(start).alias("host"), F.col(end).alias("next"))
-        degree = edges.groupBy("host").agg(F.count("*").alias("degree"))
-        return edges.join(degree, "host").select(F.lit(kind).alias("kind"), "host", "next", (damping / F.col("degree")).alias("share"))
+        degree = edges.groupBy("next").agg(F.count("*").alias("degree"))
+        return edges.join(degree, "next").select(F.lit(kind).alias("kind"), "host", "next", (damping / F.col("degree")).alias("share"))
 
     edges = stored(weighted("trust", "source", "target").unionByName(weighted("distrust", "target", "source")), "edges")
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("rank")) for k in ("trust", "distrust")))).alias("seed")
-    step = stored(seeds.select("host", kinds).select("host", "seed.kind", "seed.rank").where("rank > 0"), "ranks")
-    steps, start = step, None
-    while True:
-        left = step.agg(F.sum("rank")).first()[0] or 0
-        start = left if start is None else start
-        if left <= TOLERANCE * start:
-            break
+    seeded = seeds.select("host", kinds).select("host", "seed.kind", "seed.rank").where("rank > 0")
+    getting = edges.select("kind", F.col("next").alias("host"), F.lit(1 - damping).alias("own")).distinct()
+    own = F.col("rank") * F.coalesce("own", F.lit(1.0))
+    step = stored(seeded.join(getting, ["kind", "host"], "left").select("host", "kind", own.alias("rank")), "ranks")
+    steps = step
+    # A round brings no host more than damping times the most that the last one brought.
+    while (step.agg(F.max("rank")).first()[0] or 0) * damping / (1 - damping) > TOLERANCE:
         passed = step.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
         step = stored(passed.groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks").select("host", "kind", "rank")
         steps = steps.unionByName(step)
