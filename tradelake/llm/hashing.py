@@ -14,6 +14,11 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
+# Sums of powers stay apart for short ranges only: longer ones with a regular
+# pattern can get equal sums, so they get a digest.
+SHORT_BYTES = 64
+# Powers that a worker keeps; longer texts get theirs anew.
+KEPT_POWERS = SLICE_BYTES + (SLICE_BYTES >> 4)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -35,13 +40,18 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 _tables = {"power": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 
+def _first_powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    if n > KEPT_POWERS:
+        return _first_powers(_ODD, n), _first_powers(_INVERSE, n)
     if len(_tables["power"]) < n:
-        size = 1 << (n - 1).bit_length()
-        for name, base in (("power", _ODD), ("inverse", _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _tables[name] = np.cumprod(steps, dtype=np.uint64)
+        size = min(2 * n, KEPT_POWERS)
+        _tables.update(power=_first_powers(_ODD, size), inverse=_first_powers(_INVERSE, size))
     return _tables["power"][:n], _tables["inverse"][:n]
 
 
@@ -93,17 +103,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of byte ranges that follow one another."""
     out = np.empty(len(start), np.uint64)
+    for k in np.flatnonzero(end - start > SHORT_BYTES):
+        digest = hashlib.blake2b(data[start[k] : end[k]], digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
+    short = np.flatnonzero(end - start <= SHORT_BYTES)
+    begins, ends = start[short], end[short]
     at = 0
-    while at < len(start):
-        base = start[at]
-        until = int(np.searchsorted(end, base + SLICE_BYTES, side="right"))
-        if until <= at:  # longer than a slice
-            digest = hashlib.blake2b(data[base : end[at]].tobytes(), digest_size=8).digest()
-            out[at] = int.from_bytes(digest, "little")
-            at += 1
-            continue
-        ranges = Ranges(data[base : end[until - 1]])
-        out[at:until] = mix(ranges.of(start[at:until] - base, end[at:until] - base))
+    while at < len(short):
+        base = begins[at]
+        until = int(np.searchsorted(ends, base + SLICE_BYTES, side="right"))
+        ranges = Ranges(data[base : ends[until - 1]])
+        out[short[at:until]] = mix(ranges.of(begins[at:until] - base, ends[at:until] - base))
         at = until
     return out
 
