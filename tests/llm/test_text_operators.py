@@ -280,3 +280,35 @@ def test_events_fold_into_messages_and_read_back(spark):
     assert found[3].turns_sha256 == hashlib.sha256(b"user\nno number\nassistant\nreply\n").hexdigest()
     assert not parts.where(F.col("formatted").contains("</s>[")).count()
     assert chat.digests(chat.rendered(chat.final_messages(events.limit(0)))).count() == 0
+
+
+def _alternating(letters, size):
+    """Letters in Thue-Morse order, which simple rolling hashes confuse with the swapped one."""
+    return "".join(letters[k.bit_count() & 1] for k in range(size))
+
+
+def test_regular_patterns_are_told_apart(spark):
+    from tokenizers import Tokenizer
+
+    one, other = _alternating("ae", 1024), _alternating("ea", 1024)
+    library = Tokenizer.from_file(tokens.default_tokenizer())
+    found, bounds = tokens.Encoder(tokens.default_tokenizer()).ids(pa.array([one, other]))
+    for k, text in enumerate((one, other)):
+        assert found[bounds[k] : bounds[k + 1]].tolist() == library.encode(text).ids
+    rows = spark.createDataFrame([(1, f"{one}\n{other}\n{one}", "")], SCHEMA)
+    assert quality_rules.quality_rules(rows, np.zeros(16)).first().n_dup_lines == 1
+
+
+def test_sentencepiece_ids_are_the_library_ids():
+    import os
+
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pick = random.Random(6)
+    parts = [" ", " ", "\n", "\t", "a", "Bc", "'s", "12", "▁", "é", "\x1c", "</s>", "　", "漢", "😀", "the", " the"]
+    odd = ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(3_000)]
+    found, bounds = tokens.Encoder(path).ids(pa.array(odd))
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    for k, text in enumerate(odd):
+        assert found[bounds[k] : bounds[k + 1]].tolist() == library.encode(text)

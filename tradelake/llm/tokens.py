@@ -1,8 +1,8 @@
 """Token counts and ids by public tokenizer files, over Arrow batches.
 
-Texts are taken in batches of about equal bytes.  A byte-level tokenizer never
-joins characters across a single space between two words, so texts are cut at
-these places, however long they are, and a batch's distinct pieces are encoded
+Texts are taken in batches of about equal bytes.  Most tokenizers never join
+characters across a single space between two words, so texts are cut at these
+places, however long they are, and a batch's distinct pieces are encoded
 together, most of them once a worker.  Pieces are told apart by 64-bit hashes.
 Other tokenizers see whole texts.
 """
@@ -17,6 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,13 @@ from tradelake.llm.tables import map_arrow, read
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
 BATCH_BYTES = 4 * SLICE_BYTES
-# Pieces that a worker remembers, and the most tokens of one.
-CACHE_PIECES = 1 << 20
+# Pieces that a worker remembers, and the most tokens of one: at most 60 MB.
+CACHE_PIECES = 1 << 18
 CACHE_TOKENS = 32
 
+# Stands for a space in the pieces of sentencepiece models.
+SPACE_MARK = "\u2581"
+
 # The pattern by which byte-level tokenizers split a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,23 +85,47 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return start[np.append(True, start[1:] != start[:-1])] if len(start) else start
 
 
+def _merges_within_words(model) -> bool:
+    """Whether a sentencepiece model merges the text as it is, and has no
+    piece with a space after another character."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    parts = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    how = parts.normalizer_spec
+    return (
+        parts.trainer_spec.model_type == parts.trainer_spec.BPE
+        and not how.precompiled_charsmap
+        and how.add_dummy_prefix
+        and how.escape_whitespaces
+        and not how.remove_extra_whitespaces
+        and not any(x.type == x.USER_DEFINED or SPACE_MARK in x.piece.lstrip(SPACE_MARK) for x in parts.pieces)
+    )
+
+
 class Encoder:
     """Token ids of texts, without begin, end or padding tokens and without
-    truncation."""
+    truncation.  With ``plain`` the strings of special tokens are ordinary text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.known: dict[int, bytes] = {}
-        self.by_piece, self.special, self.fast = False, (), None
+        self.by_piece, self.adds_space, self.special, self.fast = False, False, (), None
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self.library = lambda texts: model.encode(texts, num_threads=1)
+            self.vocabulary = [
+                bytes([int(x[3:-1], 16)]) if model.is_byte(k) else x.replace(SPACE_MARK, " ").encode()
+                for k, x in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
+            ]
+            self.by_piece = self.adds_space = _merges_within_words(model)
             return
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_file(path)
+        model.encode_special_tokens = plain
         model.no_truncation()
         model.no_padding()
         self.library = lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -113,11 +141,18 @@ class Encoder:
             and not any(re.search(r"\s", x["content"]) or x["lstrip"] or x["rstrip"] or x["single_word"] for x in parts["added_tokens"])
         )
         if self.by_piece:
-            self.special = tuple(x["content"] for x in parts["added_tokens"])
+            special = {x["content"] for x in parts["added_tokens"]}
+            self.special = () if plain else tuple(special)
             self.fast = _fast_merges(parts)
+            byte_of = _byte_of()
+            self.vocabulary = [b""] * model.get_vocab_size()
+            for token, k in model.get_vocab().items():
+                self.vocabulary[k] = token.encode() if token in special else bytes(map(byte_of.__getitem__, token))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        if self.fast is None:
+        if self.adds_space:
+            found = self.library([x[1:] for x in texts])
+        elif self.fast is None:
             found = self.library(texts)
         else:
             # Only the file's own library knows its special tokens.
@@ -131,6 +166,8 @@ class Encoder:
             found = self._encode(column.fill_null("").to_pylist())
             ends = np.cumsum([0, *map(len, found)]) // 4
             return np.frombuffer(b"".join(found), np.uint32), ends
+        if self.adds_space:  # before every text, so that all pieces begin with one
+            column = pc.binary_join_element_wise("", column.fill_null(""), " ")
         data, offsets = text_bytes(column)
         start = _pieces(data, offsets)
         end = np.append(start[1:], len(data))
@@ -156,10 +193,10 @@ class Encoder:
         return np.frombuffer(b"".join(pool), np.uint32)[take], ends[np.searchsorted(start, offsets)]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+@lru_cache(maxsize=2)
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a file."""
-    return Encoder(path)
+    return Encoder(path, plain)
 
 
 def token_counts(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
