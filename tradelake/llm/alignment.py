@@ -7,6 +7,7 @@ come again and again, so a worker aligns each pair of id tuples once.
 """
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,16 +37,24 @@ class Vocabulary:
         self.spaced = np.array([x[:1] == b" " for x in self.token])
 
 
-def window_groups(left: list[int], right: list[int], left_size: np.ndarray, right_size: np.ndarray) -> tuple[str, list[int], list[int]]:
+def window_groups(left: array, right: array, left_size: list[int], right_size: list[int]) -> tuple[str, bytes, bytes]:
     """The groups of one window as text, ``a1,a2|b1;a3|b2``, and the last
-    token of either side in each: these are linked, as they end together."""
-    left_end, right_end = np.cumsum(left_size[left]), np.cumsum(right_size[right])
-    _, i, j = np.intersect1d(left_end, right_end, assume_unique=True, return_indices=True)
-    groups, a, b = [], 0, 0
-    for m, n in zip((i + 1).tolist(), (j + 1).tolist()):
-        groups.append(f"{','.join(map(str, left[a:m]))}|{','.join(map(str, right[b:n]))}")
-        a, b = m, n
-    return ";".join(groups), [left[x] for x in i], [right[x] for x in j]
+    token of either side in each: these are linked, as they end together.
+    The whole window ends together."""
+    groups, linked_a, linked_b = [], array("i"), array("i")
+    i = a = b = 0
+    end, other = left_size[left[0]], 0
+    for j, token in enumerate(right):
+        other += right_size[token]
+        while end < other:
+            i += 1
+            end += left_size[left[i]]
+        if end == other:
+            groups.append(f"{','.join(map(str, left[a : i + 1]))}|{','.join(map(str, right[b : j + 1]))}")
+            linked_a.append(left[i])
+            linked_b.append(token)
+            a, b = i + 1, j + 1
+    return ";".join(groups), linked_a.tobytes(), linked_b.tobytes()
 
 
 def _comparable(texts: pa.Array, sides: list[tuple]) -> np.ndarray:
@@ -76,6 +85,7 @@ def _align(left_path: str, right_path: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = encoder(left_path, True), encoder(right_path, True)
         first, second = Vocabulary(left), Vocabulary(right)
+        sizes = first.size.tolist(), second.size.tolist()
         memo: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
         for part in slices(batches, "text", 2 * SLICE_BYTES):
             texts = part.column("text").fill_null("")
@@ -92,7 +102,7 @@ def _align(left_path: str, right_path: str):
                 anchor &= (b_end[other] == a_end) & np.append(second.spaced[b[1:]], True)[other]
             i = np.flatnonzero(anchor) + 1
             j = other[i - 1] + 1
-            a_raw, b_raw = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
+            a_raw, b_raw = a.tobytes(), b.tobytes()
             found, p, q = [], 0, 0
             for m, n in zip((4 * i).tolist(), (4 * j).tolist()):
                 key = a_raw[p:m], b_raw[q:n]
@@ -100,9 +110,7 @@ def _align(left_path: str, right_path: str):
                 if value is None:
                     if len(memo) >= MEMO_WINDOWS:
                         memo.clear()
-                    ids = [np.frombuffer(x, "<u4").tolist() for x in key]
-                    text, *linked = window_groups(*ids, first.size, second.size)
-                    value = memo[key] = (text, *(np.array(x, "<i4").tobytes() for x in linked))
+                    value = memo[key] = window_groups(array("i", key[0]), array("i", key[1]), *sizes)
                 found.append(value)
                 p, q = m, n
             # A text's last tokens end together, so windows never span two texts.
@@ -110,7 +118,7 @@ def _align(left_path: str, right_path: str):
             groups = [";".join([x[0] for x in found[u:v]]) for u, v in zip(window[:-1].tolist(), window[1:].tolist())]
             size = np.append(0, np.cumsum([len(x[1]) // 4 for x in found])).astype(np.int32)
             linked = [
-                pa.ListArray.from_arrays(pa.array(size[window]), pa.array(np.frombuffer(b"".join([x[k] for x in found]), "<i4")))
+                pa.ListArray.from_arrays(pa.array(size[window]), pa.array(np.frombuffer(b"".join([x[k] for x in found]), np.int32)))
                 for k in (1, 2)
             ]
             columns = [part.column("doc_id"), pa.array(np.diff(a_bounds)), pa.array(np.diff(b_bounds)), pa.array(groups, pa.string()), *linked]
