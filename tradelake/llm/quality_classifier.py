@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.hashing import Words, keyed, occurrences, slices
-from tradelake.llm.tables import map_arrow, read
+from tradelake.llm.tables import map_arrow, read, stored
 
 PASSAGE_WORDS = 64
 WORD_BUCKETS = 128
 # Labelled documents that the model is fitted on.
 TRAINING_DOCUMENTS = 6_000
+# The most passages of them in all, which bounds the memory for the fit.
+TRAINING_PASSAGES = 200_000
 THRESHOLD = 0.3
 FOLDS = 5
 
@@ -167,27 +169,35 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = x.astype(np.float16)
         bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
         bags = [x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("quality"), pa.array(bags, pa.binary())], ["quality", "bag"])
+        columns = [part.column("place"), part.column("quality"), pa.array(np.diff(bounds)), pa.array(bags, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["place", "quality", "size", "bag"])
 
 
-def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> AttentionModel:
+def train(
+    documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, most: int = TRAINING_PASSAGES
+) -> AttentionModel:
     """Fit on the passages of at most ``limit`` labelled documents, chosen by a
-    hash of their ids among those not held out.  Without any, the model keeps
-    its first weights."""
+    hash of their ids among those not held out, and of as many of these as have
+    at most ``most`` passages together.  Without any, the model keeps its first
+    weights."""
+    place = F.xxhash64("doc_id").alias("place")
     chosen = (
         labels.where("quality is not null and doc_id is not null")
         .where(~held_out())
-        .groupBy("doc_id")
+        .groupBy("doc_id", place)
         .agg(F.max("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy("place", "doc_id")
         .limit(limit)
     )
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
-    found = map_arrow(sample, _bags, "quality int, bag binary").toArrow().sort_by([("quality", "ascending"), ("bag", "ascending")])
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "quality", "text")
+    bags = stored(map_arrow(sample, _bags, "place long, quality int, size long, bag binary"), "passages")
+    sizes = bags.select("place", "size").toPandas().groupby("place")["size"].sum().cumsum()
+    fitting = sizes.index[sizes <= most]
     model = AttentionModel()
-    bags = [np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in found["bag"].to_pylist()]
-    if bags:
-        model.fit(bags, found["quality"].to_numpy())
+    if len(fitting):
+        found = bags.where(F.col("place") <= int(fitting[-1])).select("quality", "bag").toArrow()
+        found = found.sort_by([("quality", "ascending"), ("bag", "ascending")])
+        model.fit([np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in found["bag"].to_pylist()], found["quality"].to_numpy())
     return model
 
 
