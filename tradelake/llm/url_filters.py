@@ -1,12 +1,13 @@
 """URL filters: host and path rules, and trust that spreads over links.
 
-Rules decide about the pages they fit.  For the others their host decides.
-Trust starts at hosts whose pages the rules allow and follows links; distrust
-starts at hosts whose pages they block and goes from a linked host back to
-those that link to it.  A host's trust is an average of its own pages and the
-hosts that link to it, its distrust one of its own pages and the hosts it links
-to, so neither depends on how many other hosts have the same neighbour.  A host
-is blocked if its distrust exceeds its trust by a threshold.
+Rules decide about the pages they fit.  For the others their host decides, by
+two personalised PageRanks.  Trust starts at hosts whose pages the rules allow
+and follows links; distrust starts at hosts whose pages they block and goes from
+a linked host back to those that link to it.  A host passes its rank on in equal
+parts, so ranks shrink with the number of neighbours.  They are therefore taken
+as shares of the rank that a host would have if all hosts were trusted, or all
+were distrusted; it is blocked if its share of distrust exceeds that of trust by
+a threshold.
 """
 
 import string
@@ -24,8 +25,10 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 DAMPING = 0.85
-# Most that any host's trust or distrust can still grow when the iteration ends.
-TOLERANCE = 0.05
+# The iteration ends when all ranks together can still grow by this share at most.
+TOLERANCE = 1e-4
+# Rounds between two tables that are written.
+ROUNDS = 8
 # A host without links is blocked if the rules block over half of its pages.
 THRESHOLD = 0.5
 
@@ -75,33 +78,59 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(above).unionByName(below).where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` from seeds with these columns.
+def page_ranks(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """``kind`` (trust or distrust), ``host``, and what its neighbours brought
+    it: ``rank``, from seeds with these columns, and ``most``, as if every host
+    were a full seed.
 
-    A host's rank is ``damping`` times the mean rank of the hosts it gets rank
-    from, and its seed for the rest; without such hosts it is the seed.  Each
-    round passes on what the last one brought, and the sum is the rank.
+    A host begins with 1 - ``damping`` of its seed.  Each round it passes
+    ``damping`` times what it got last to its neighbours, in equal parts; a
+    host without neighbours passes nothing on.
     """
 
     def weighted(kind: str, start: str, end: str) -> DataFrame:
         edges = links.select(F.col(start).alias("host"), F.col(end).alias("next"))
-        degree = edges.groupBy("next").agg(F.count("*").alias("degree"))
-        return edges.join(degree, "next").select(F.lit(kind).alias("kind"), "host", "next", (damping / F.col("degree")).alias("share"))
+        degree = edges.groupBy("host").agg(F.count("*").alias("degree"))
+        return edges.join(degree, "host").select(F.lit(kind).alias("kind"), "host", "next", (damping / F.col("degree")).alias("share"))
 
-    edges = stored(weighted("trust", "source", "target").unionByName(weighted("distrust", "target", "source")), "edges")
+    hosts = seeds.select("host", "trust", "distrust").unionByName(
+        links.select(F.explode(F.array("source", "target")).alias("host"), F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"))
+    )
+    hosts = hosts.groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("rank")) for k in ("trust", "distrust")))).alias("seed")
-    seeded = seeds.select("host", kinds).select("host", "seed.kind", "seed.rank").where("rank > 0")
-    getting = edges.select("kind", F.col("next").alias("host"), F.lit(1 - damping).alias("own")).distinct()
-    own = F.col("rank") * F.coalesce("own", F.lit(1.0))
-    step = stored(seeded.join(getting, ["kind", "host"], "left").select("host", "kind", own.alias("rank")), "ranks")
-    steps = step
-    # A round brings no host more than damping times the most that the last one brought.
-    while (step.agg(F.max("rank")).first()[0] or 0) * damping / (1 - damping) > TOLERANCE:
-        passed = step.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        step = stored(passed.groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks").select("host", "kind", "rank")
-        steps = steps.unionByName(step)
-    total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
-    return steps.groupBy("host").agg(total("trust"), total("distrust"))
+    first = hosts.select("host", kinds).select(
+        "seed.kind", "host", F.lit(0.0).alias("rank"), F.lit(0.0).alias("most"),
+        ((1 - damping) * F.col("seed.rank")).alias("last"), F.lit(1 - damping).alias("last_most"),
+    )
+    steps = stored(first, "ranks")
+    # Each host also hands its sums to itself, so that a round is one join and one aggregation.
+    itself = steps.select("kind", "host", F.col("host").alias("next"), F.lit(None).cast("double").alias("share"))
+    edges = stored(weighted("trust", "source", "target").unionByName(weighted("distrust", "target", "source")).unionByName(itself), "edges")
+    own, brought = F.col("share").isNull(), lambda name: F.coalesce(F.col(name) * F.col("share"), F.lit(0.0))
+    total = steps.agg(F.sum("last_most")).first()[0] or 0
+    while (steps.agg(F.sum("last_most")).first()[0] or 0) * damping > tolerance * total * (1 - damping):
+        for _ in range(ROUNDS):
+            passed = steps.join(edges, ["kind", "host"]).select(
+                "kind", F.col("next").alias("host"),
+                F.when(own, F.col("rank")).otherwise(brought("last")).alias("rank"),
+                F.when(own, F.col("most")).otherwise(brought("last_most")).alias("most"),
+                brought("last").alias("last"), brought("last_most").alias("last_most"),
+            )
+            steps = passed.groupBy("kind", "host").agg(*(F.sum(x).alias(x) for x in ("rank", "most", "last", "last_most")))
+        steps = stored(steps, "ranks")
+    return steps.select("kind", "host", "rank", "most")
+
+
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``host``, ``trust`` and ``distrust``, from 0 to 1: ``damping`` times the
+    share of its rank that stems from seeds, and its own seed for the rest; the
+    seed alone where nothing reaches it."""
+    ranks = page_ranks(seeds, links, damping)
+    share = lambda kind: F.max(F.when((F.col("kind") == kind) & (F.col("most") > 0), F.col("rank") / F.col("most"))).alias(f"{kind}_share")
+    shares = ranks.groupBy("host").agg(share("trust"), share("distrust"))
+    seed = lambda kind: F.coalesce(F.col(kind), F.lit(0.0))
+    value = lambda kind: F.coalesce(damping * F.col(f"{kind}_share") + (1 - damping) * seed(kind), seed(kind)).alias(kind)
+    return shares.join(seeds, "host", "left").select("host", value("trust"), value("distrust"))
 
 
 def judged(pages: DataFrame, rules: DataFrame) -> DataFrame:
