@@ -5,7 +5,7 @@ results never depend on the session time zone and negative times fall on
 earlier days (-1 is 1969-12-31, hour 23).
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_MINUTE = 60_000
@@ -63,6 +63,12 @@ def fits_timestamp(ms) -> Column:
     return _col(ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
 
 
+def beyond_timestamps(trades: DataFrame) -> DataFrame:
+    """Rows whose trade or ingestion time, in milliseconds, no timestamp can
+    hold."""
+    return trades.where(~fits_timestamp("trade_time") | ~fits_timestamp("ingestion_time"))
+
+
 def to_timestamp_ms(ms) -> Column:
     """Timestamp of epoch milliseconds; null outside the timestamp range
     instead of failing the job."""

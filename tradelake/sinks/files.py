@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from tradelake.functions.paths import unescape
 from tradelake.schemas import LAKE_FILE_FIELDS, SERVING_FIELDS
+from tradelake.session import fresh_dir
 
 LAKE_PARTITIONS = ("symbol", "date", "hour")
 SERVING_PARTITIONS = ("symbol", "month")
@@ -74,6 +75,19 @@ def write_lake(trades: DataFrame, root: str, mode: str = "append") -> None:
     )
 
 
+def append_to_lake(trades: DataFrame, root: str, commits: str, batch_id: int = 0) -> None:
+    """Append trades to a lake and list the new files in its commit log, the
+    folder ``commits``.  Files of a run that ended before it listed them are
+    never listed, so readers that follow the log leave them out."""
+    spark = trades.sparkSession
+    write_parquet(trades.limit(0), root)  # makes the folder, if there is none
+    before = fresh_dir(spark, "lake_files")
+    write_parquet(file_log(spark, root).select("file_path"), before)
+    write_lake(trades, root)
+    known = spark.read.schema("file_path string").parquet(before)
+    write_parquet(file_log(spark, root, batch_id).join(known, "file_path", "left_anti"), commits)
+
+
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """Read a lake written by ``write_lake``; partition values come back as
     declared text, date and integer ('007' stays text, escapes are undone)."""
@@ -117,15 +131,17 @@ def read_serving(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def create_serving_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the serving table over ``location`` unless it already exists."""
+def create_serving_table(spark: SparkSession, name: str, location: str, by_batch: bool = False) -> None:
+    """Create the serving table over ``location`` unless it already exists;
+    ``by_batch`` for one whose loads write a folder for each batch."""
+    batch, by = (", batch_id BIGINT", ", batch_id") if by_batch else ("", "")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} (
               agg_trade_id BIGINT, price STRING, quantity STRING,
               first_trade_id BIGINT, last_trade_id BIGINT, trade_time TIMESTAMP,
               is_buyer_maker BOOLEAN, ingestion_time TIMESTAMP, date DATE, hour INT,
-              symbol STRING, month INT)
-            USING parquet PARTITIONED BY (symbol, month) LOCATION '{location}'"""
+              symbol STRING, month INT{batch})
+            USING parquet PARTITIONED BY (symbol, month{by}) LOCATION '{location}'"""
     )
 
 

@@ -3,9 +3,10 @@ and the incremental serving load of newly committed lake files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tradelake.functions import paths
+from tradelake.functions.timecols import beyond_timestamps
 from tradelake.operators import lake, topic, wire
 from tradelake.operators.serving import with_month
 from tradelake.plans.topic import decoded_lake_rows
@@ -15,14 +16,17 @@ from tradelake.sinks.files import (
     SERVING_TABLE,
     SERVING_PARTITIONS,
     SERVING_TABLE_COLUMNS,
+    create_serving_table,
     read_lake,
+    register_partitions,
     serving_sorted,
     session_conf,
 )
 from tradelake.streaming import DEFAULT_TRIGGER
-from tradelake.streaming.common import file_stream, start, write_batch
+from tradelake.streaming.common import file_stream, keep_state, last_state, start, write_batch
 
 BATCH = StructField("batch_id", LongType(), True)
+WAITING = StructType(LAKE_ROWS.fields + [StructField("commit", BooleanType(), True)])
 LAKE_FILE = StructType([field for field in LAKE_ROWS.fields if field.name != "file_path"])
 
 
@@ -105,39 +109,45 @@ def lake_file_stream(spark: SparkSession, lake_root: str, max_files: int = None)
 
 
 def lake_to_serving_stream(
-    rows: DataFrame, commits: DataFrame, serving: str, checkpoint: str, trigger: dict = None
+    rows: DataFrame, commits: DataFrame, serving: str, checkpoint: str, trigger: dict = None, table: str = None
 ):
     """Load each committed lake file into the serving table exactly once.
 
     ``rows`` and ``commits`` are streams of lake rows with their file_path and
-    of the commit log.  A file may arrive before or after its commit: rows
-    without one wait beside the checkpoint and are loaded by the batch that
-    brings it.  What a batch loads depends only on the batches up to it, and
-    all it writes lies in folders of its own that a replay replaces.
+    of the commit log.  A file may arrive before or after its commit: whichever
+    comes first waits beside the checkpoint until the batch that brings the
+    other, so what waits does not grow with what is loaded.  All rows of a file
+    come in one batch, as they do when it is read.
+
+    A batch writes into folders of its own, ``symbol=/month=/batch_id=`` under
+    ``serving``, which a replay replaces.  With ``table`` they are partitions of
+    that table, created if absent.  Rows with times that no timestamp can hold
+    are also kept as they were, in ``serving`` with the suffix
+    ``_times_out_of_range``.
     """
     added = commits.where(F.col("action") == lake.ADD).select("file_path", F.lit(True).alias("commit"))
     events = rows.unionByName(added, allowMissingColumns=True)
-    listed, waiting = f"{checkpoint}/listed_files", f"{checkpoint}/waiting_rows"
+    if table:
+        create_serving_table(rows.sparkSession, table, serving, by_batch=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        known = last_state(spark, f"{checkpoint}/waiting", WAITING, batch_id).unionByName(batch).persist()
         try:
-            write_batch(batch.where("commit").select("file_path").distinct(), listed, batch_id)
-            known = spark.read.schema("file_path string, batch_id long").parquet(listed).where(F.col("batch_id") <= batch_id)
-            first = known.groupBy("file_path").agg(F.min("batch_id").alias("since"))
-            arrived = batch.where("commit is null").drop("commit")
-            write_batch(arrived.join(first, "file_path", "left_anti"), waiting, batch_id)
-            earlier = spark.read.schema(StructType(LAKE_ROWS.fields + [BATCH])).parquet(waiting)
-            earlier = earlier.where(F.col("batch_id") < batch_id).drop("batch_id")
-            released = earlier.join(first.where(F.col("since") == batch_id), "file_path", "left_semi")
-            ready = arrived.join(first, "file_path", "left_semi").unionByName(released)
-            located = lake.with_path_partitions(ready)
+            listed = known.where("commit").select("file_path").distinct()
+            arrived = known.where("commit is null").drop("commit")
+            unlisted = arrived.join(listed, "file_path", "left_anti").withColumn("commit", F.lit(None).cast("boolean"))
+            missing = listed.join(arrived, "file_path", "left_anti").withColumn("commit", F.lit(True))
+            keep_state(unlisted.unionByName(missing, allowMissingColumns=True).select(WAITING.names), f"{checkpoint}/waiting", batch_id)
+            located = lake.with_path_partitions(arrived.join(listed, "file_path", "left_semi"))
             with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
                 shaped = serving_sorted(with_month(lake.serving_rows(located)))
                 write_batch(shaped, serving, batch_id, partition_by=SERVING_PARTITIONS)
+            write_batch(beyond_timestamps(located), f"{serving.rstrip('/')}_times_out_of_range", batch_id)
+            if table:
+                register_partitions(spark, table)
         finally:
-            batch.unpersist()
+            known.unpersist()
 
     return start(events, each_batch, f"{checkpoint}/query", trigger)
 
