@@ -5,16 +5,16 @@ import pytest
 from tradelake.plans import ingest as ingest_jobs
 from tradelake.operators import ingest
 
-SYMBOLS = [("BTCUSDT", True), ("ETHUSDT", False), ("ŽELTA", True)]
+SYMBOLS = [("NOVAUSDZ", True), ("PELUUSDZ", False), ("ŽELTA", True)]
 
 # Made-up frames for the test, with their expected reject reason.
-OK = '{"stream":"btcusdt@aggTrade","data":{"e":"aggTrade","E":1,"s":"BTCUSDT","a":5,"p":"42000.00","q":"0.01500","f":1,"l":2,"T":1700000000000,"m":false,"M":true}}'
+OK = '{"stream":"novausdz@aggTrade","data":{"e":"aggTrade","E":1,"s":"NOVAUSDZ","a":5,"p":"17.2500","q":"0.30","f":1,"l":2,"T":1700000000000,"m":false,"M":true}}'
 CASES = [
     (OK, None),
     ("  " + OK + "\r\n", None),
-    (OK.replace('"s":"BTCUSDT"', '"s":"OTHER"'), None),
-    (OK.replace('"42000.00"', '"abc"'), None),
-    (OK.replace('"42000.00"', '""'), None),
+    (OK.replace('"s":"NOVAUSDZ"', '"s":"OTHER"'), None),
+    (OK.replace('"17.2500"', '"abc"'), None),
+    (OK.replace('"17.2500"', '""'), None),
     ('{"stream":"želta@aggTrade","data":{"s":"X","a":1,"p":"1","q":"1","f":1,"l":1,"T":1,"m":true}}', None),
     (OK.replace('"M":true', '"M":true,"M":false'), None),
     (OK.replace("1700000000000", "9223372036854775807"), None),
@@ -27,16 +27,16 @@ CASES = [
     ("", "malformed"),
     ("ping", "malformed"),
     ("{}", "not_subscribed"),
-    (OK.replace("btcusdt@aggTrade", "ethusdt@aggTrade"), "not_subscribed"),
-    (OK.replace("btcusdt@aggTrade", "btcusdt@kline_1m"), "not_subscribed"),
-    (OK.replace("btcusdt@aggTrade", "BTCUSDT@aggTrade"), "not_subscribed"),
-    ('{"stream":"btcusdt@aggTrade"}', "no_data"),
-    ('{"stream":"btcusdt@aggTrade","data":[1]}', "no_data"),
-    (OK.replace('"q":"0.01500",', ""), "missing_field"),
+    (OK.replace("novausdz@aggTrade", "peluusdz@aggTrade"), "not_subscribed"),
+    (OK.replace("novausdz@aggTrade", "novausdz@kline_1m"), "not_subscribed"),
+    (OK.replace("novausdz@aggTrade", "NOVAUSDZ@aggTrade"), "not_subscribed"),
+    ('{"stream":"novausdz@aggTrade"}', "no_data"),
+    ('{"stream":"novausdz@aggTrade","data":[1]}', "no_data"),
+    (OK.replace('"q":"0.30",', ""), "missing_field"),
     (OK.replace('"m":false,', ""), "missing_field"),
     (OK.replace('"T":1700000000000', '"T":null'), "missing_field"),
     (OK.replace('"m":false,"M":true', '"M":true'), "missing_field"),
-    (OK.replace('"42000.00"', "42000.00"), "wrong_type"),
+    (OK.replace('"17.2500"', "17.2500"), "wrong_type"),
     (OK.replace('"a":5', '"a":"5"'), "wrong_type"),
     (OK.replace('"a":5', '"a":5.0'), "wrong_type"),
     (OK.replace('"a":5', '"a":5e0'), "wrong_type"),
@@ -61,8 +61,8 @@ def test_reason(checked, i):
 
 def test_projection_copies_text_exactly(checked):
     _, frames, symbols = checked
-    rows = ingest.parse_frames(frames, symbols).where("agg_trade_id = 5 and symbol = 'BTCUSDT'").collect()
-    assert {(r.price, r.quantity, r.is_buyer_maker, r.ingestion_time) for r in rows} >= {("42000.00", "0.01500", False, 0)}
+    rows = ingest.parse_frames(frames, symbols).where("agg_trade_id = 5 and symbol = 'NOVAUSDZ'").collect()
+    assert {(r.price, r.quantity, r.is_buyer_maker, r.ingestion_time) for r in rows} >= {("17.2500", "0.30", False, 0)}
 
 
 def test_accepted_plus_rejected_is_everything(checked):

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tradelake.operators import lake, wire
+from tradelake.operators import feed, ingest, lake, serving, wire
+from tradelake.plans import ingest as ingest_jobs
 from tradelake.plans import loads
+from tradelake.plans import serving as serving_jobs
 from tradelake.plans.ingest import topic_records_of
+from tradelake.plans.topic import decoded_lake_rows
 from tradelake.schemas import SYMBOLS, TOPIC_RECORDS, TRADE
 from tradelake.sinks.files import write_lake
+from tradelake.sources.tables import read_frame_files, read_table
 from tradelake.streaming import ingest as live
 from tradelake.streaming.common import run_until_done
 
@@ -47,17 +51,77 @@ def test_second_load_adds_new_files_only(spark, tmp_path):
 
 
 def test_every_decodable_record_is_carried(spark, small, tmp_path):
-    from tradelake.plans.topic import decoded_lake_rows
-    from tradelake.plans.ingest import serving_rows_from_trades
-    from tradelake.sources.tables import read_table
-
     found = loads.topic_to_serving(spark, small, f"{tmp_path}/out", "all_records")
     decoded, _ = decoded_lake_rows(read_table(spark, small, "topic_records"))
-    expected = serving_rows_from_trades(decoded).withColumn("symbol", F.when(F.col("symbol") != "", F.col("symbol")))
+    expected = ingest_jobs.serving_rows_from_trades(decoded).withColumn("symbol", F.when(F.col("symbol") != "", F.col("symbol")))
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
     spark.sql("DROP TABLE all_records")
 
 
+def test_text_files_give_the_same_records_as_the_table(spark, small, symbols, tmp_path):
+    """The table's frames as text lines; both streams and batches read them."""
+    frames = read_table(spark, small, "trade_frames")
+    frames.select("value").where("value not like '%\\n%'").repartition(3).write.text(f"{tmp_path}/landing")
+    landed = read_frame_files(spark, f"{tmp_path}/landing")
+    listed = read_table(spark, small, "symbols")
+    as_table = spark.createDataFrame(landed.collect(), landed.schema)
+    counts = [ingest_jobs.publish_frames(x, listed, f"{tmp_path}/{k}") for k, x in enumerate((landed, as_table))]
+    assert counts[0] == counts[1] and counts[0]["accepted"] and counts[0]["quarantined"]
+    run_until_done(
+        live.frames_to_topic_stream(
+            spark, read_frame_files(spark, f"{tmp_path}/landing", stream=True), listed, f"{tmp_path}/2", f"{tmp_path}/checkpoint",
+            {"availableNow": True},
+        )
+    )
+    topics = [spark.read.parquet(f"{tmp_path}/{k}/topic").select("key", "value", "topic") for k in range(3)]
+    for other in topics[1:]:
+        assert topics[0].exceptAll(other).isEmpty() and other.exceptAll(topics[0]).isEmpty()
+    one, three = (landed.select(F.col(x)).distinct().count() for x in ("arrival_ms", "landed_file"))
+    assert one >= 1 and three == 3
+
+
+def test_frames_are_parsed_once_a_job(spark, small, tmp_path):
+    frames, listed = read_table(spark, small, "trade_frames"), read_table(spark, small, "symbols")
+    outcome = ingest.classified_trades(frames, listed).persist()
+    outputs = outcome.where("trade is not null").select("trade.*"), outcome.where("reject is not null").select("reject.*")
+    for output in outputs:
+        plan = output._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith(("Project", "Filter")) and "InMemoryRelation" in plan
+        assert "parse_json" not in plan.split("InMemoryRelation")[0]
+    outcome.unpersist()
+
+
+def test_repeated_keys_do_not_depend_on_earlier_jobs(spark, symbols):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    frame = FRAME.format("aaa", "BBB", 1, "1", "1", 1, 1, NOW).replace('"m": true', '"m": false, "m": true')
+    frames = spark.createDataFrame([(frame, NOW, "made-up")], "value string, arrival_ms long, landed_file string")
+    assert ingest.symbol_filter(frames, symbols).count() == 1
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert feed.stream_symbol_mismatch(frames).count() == 1
+
+
+def test_ids_at_both_ends_of_the_range(spark):
+    low, high = -(2**63), 2**63 - 1
+    rows = [("x", k, None, "1", "1", a, b, True, None, None, None) for k, a, b in ((low, low, low + 5), (low + 3, high, high), (high, low, high))]
+    trades = spark.createDataFrame(rows, "symbol string, agg_trade_id long, trade_time timestamp, price string, quantity string, first_trade_id long, last_trade_id long, is_buyer_maker boolean, ingestion_time timestamp, date date, hour int")
+    gaps = {(r.after_id, r.before_id): r.missing for r in serving.trade_id_gaps(trades).collect()}
+    assert gaps == {(low, low + 3): 2, (low + 3, high): None}
+    assert [tuple(r) for r in serving.fill_range_islands(trades).collect()] == [("x", low, high, 3, None)]
+    islands = serving.fill_range_islands(trades.limit(2)).collect()
+    assert sorted((r.island_first, r.fills) for r in islands) == [(low, 6), (high, 1)]
+
+
+def test_range_scan_reads_the_months_of_its_range(spark, small):
+    found = serving_jobs.serving_range_scan(spark, small)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters") :].split("], ")[0]
+    assert "symbol" in filters and "202501" in filters and "202502" in filters and "202503" not in filters
+    history = read_table(spark, small, "serving_trades")
+    expected = serving.range_scan(history, serving.busiest_symbol(history), serving_jobs.RANGE_START_MS, serving_jobs.RANGE_END_MS)
+    assert found.count() and found.columns == expected.columns
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 FRAME = (
     '{{"stream": "{0}@aggTrade", "data": {{"s": "{1}", "a": {2}, "p": "{3}", "q": "{4}", "f": {5}, "l": {6}, "T": {7}, "m": true}}}}'
 )

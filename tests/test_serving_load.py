@@ -72,7 +72,7 @@ def test_table_shows_every_load_and_prunes_folders(spark, small, tmp_path):
         ("0.000000000000000000000000001", "10"),
         ("9" * 60, "0." + "0" * 30 + "9" * 45),
         ("31622776601683793319988935444327185337", "31622776601683793319988935444327185338"),
-        ("42000.00", "0.01500"),
+        ("17.2500", "0.30"),
         ("3", "3"),
     ],
 )

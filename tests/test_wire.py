@@ -13,22 +13,22 @@ from tradelake.functions import avro
 from tradelake.operators import ingest, wire
 from tradelake.schemas import TRADE
 
-# A trade at 2024-01-15 15:30 UTC with schema id 1: header, then the body
-# field by field (symbol, id, price, quantity, first and last fill id, trade
-# time, buyer-is-maker, ingestion time).
+# A made-up trade with schema id 1, encoded by hand after the Avro
+# specification: header, then the body field by field (symbol, id, price,
+# quantity, first and last fill id, trade time, buyer-is-maker, ingestion time).
 GOLDEN = bytes.fromhex(
     "00" "00000001"
-    "0e" "42544355534454"
-    "fed0b509"
-    "10" "34323030302e3030"
-    "0e" "302e3031353030"
-    "c09a0c"
-    "ca9a0c"
-    "80b3f3dba163"
-    "00"
-    "d0c2f3dba163"
+    "0c" "4b4f56412d58"
+    "d804"
+    "0a" "332e323530"
+    "02" "38"
+    "8001"
+    "8201"
+    "80897a"
+    "01"
+    "09"
 )
-TRADE_C = ("BTCUSDT", 9876543, "42000.00", "0.01500", 100000, 100005, 1705332600000, False, 1705332601000)
+TRADE_C = ("KOVA-X", 300, "3.250", "8", 64, 65, 1_000_000, True, -5)
 
 
 def test_encode_matches_golden_bytes(spark):
@@ -101,7 +101,7 @@ def test_strict_decode_fails_on_bad_record(spark):
 
 
 def test_keyed_partition_is_crc32_mod_n(spark):
-    symbols = ["BTCUSDT", "btcusdt", "BTCUSDT ", "ŽELTAUSDZ", "007", "KOVA/USDZ"]
+    symbols = ["NOVAUSDZ", "novausdz", "NOVAUSDZ ", "ŽELTAUSDZ", "007", "KOVA/USDZ"]
     df = spark.createDataFrame([(s, 1) for s in symbols], "symbol string, agg_trade_id long")
     got = {r.symbol: (bytes(r.key), r.partition) for r in ingest.keyed_records(df).collect()}
     for s in symbols:

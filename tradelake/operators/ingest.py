@@ -24,17 +24,27 @@ def subscribed_streams(symbols: DataFrame) -> DataFrame:
     )
 
 
-def classify_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Frames plus the parsed Variant ``_v`` and their ``reject_reason``.
+def with_parsed(frames: DataFrame) -> DataFrame:
+    """Frames plus ``_v``, their text as a Variant, or null when it does not
+    start with JSON.
 
     A key that stands twice in an object is no error, its last value counts;
-    the session is set to parse that way.
+    the session is set to parse that way.  Every job parses frames here.
     """
     frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frames.withColumn("_v", fr.parsed_frame("value"))
+
+
+def json_objects(frames: DataFrame) -> DataFrame:
+    """The frames that are exactly one JSON object, with ``_v``."""
+    whole = fr.variant_type(F.col("_v"), "$").startswith("OBJECT") & fr.single_json_value("value")
+    return with_parsed(frames).where(F.coalesce(whole, F.lit(False)))
+
+
+def classify_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Frames plus the parsed Variant ``_v`` and their ``reject_reason``."""
     streams = subscribed_streams(symbols).withColumn("_sub", F.lit(True))
-    parsed = frames.withColumn("_v", fr.parsed_frame("value")).withColumn(
-        "_single", fr.single_json_value("value")
-    )
+    parsed = with_parsed(frames).withColumn("_single", fr.single_json_value("value"))
     parsed = parsed.withColumn("_stream_name", fr.stream_name(F.col("_v")))
     joined = parsed.join(streams, parsed["_stream_name"] == streams["_stream"], "left")
     return joined.withColumn(
@@ -47,6 +57,20 @@ def record_contract(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     return classify_frames(frames, symbols).select(*FRAME_COLUMNS, "reject_reason")
 
 
+def classified_trades(frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """What a job that writes several outputs needs of every frame: its
+    ``reject_reason``, the ``trade`` of an accepted one, and the frame itself
+    if it goes to quarantine.  Keep it with ``persist`` to parse only once."""
+    classified = classify_frames(frames, symbols)
+    trade = F.struct(*fr.trade_fields(F.col("_v")), F.col("arrival_ms").alias("ingestion_time"))
+    rejected = F.col("reject_reason").isin(*QUARANTINE_REASONS)
+    return classified.select(
+        F.when(F.col("reject_reason").isNull(), trade).alias("trade"),
+        F.when(rejected, F.struct(*FRAME_COLUMNS, "reject_reason")).alias("reject"),
+        "reject_reason",
+    )
+
+
 def trades_from_classified(classified: DataFrame) -> DataFrame:
     """Nine-field trade records of the accepted frames of ``classify_frames``."""
     return classified.where(F.col("reject_reason").isNull()).select(
@@ -94,13 +118,7 @@ def symbol_filter(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     configured = symbols.where(F.col("subscribed")).select(
         F.col("symbol"), fr.stream_of_symbol("symbol").alias("_stream")
     )
-    v = fr.parsed_frame("value")
-    candidates = frames.withColumn("_v", v).where(
-        F.coalesce(
-            fr.variant_type(F.col("_v"), "$").startswith("OBJECT") & fr.single_json_value("value"),
-            F.lit(False),
-        )
-    )
+    candidates = json_objects(frames)
     candidates = candidates.withColumn("_stream_name", fr.stream_name(F.col("_v")))
     return candidates.join(
         configured, candidates["_stream_name"] == configured["_stream"], "inner"

@@ -115,17 +115,23 @@ def busiest_symbol(serving: DataFrame) -> str:
     return top[0]["symbol"] if top else None
 
 
+def _wide(name: str) -> F.Column:
+    """An id for sums that may leave the range of a long."""
+    return F.col(name).cast("decimal(20,0)")
+
+
 def trade_id_gaps(serving: DataFrame) -> DataFrame:
-    """Runs of missing aggregate trade ids per symbol."""
+    """Runs of missing aggregate trade ids per symbol; ``missing`` is null if no
+    long can hold it."""
     ids = serving.select("symbol", "agg_trade_id").distinct()
     ids = ids.withColumn("_bucket", F.floor(F.col("agg_trade_id") / ID_BUCKET))
     seq = previous_values(ids, ["symbol"], ["agg_trade_id"], "_bucket", ["agg_trade_id"])
-    gap = F.col("agg_trade_id") - F.col("prev_agg_trade_id")
+    gap = _wide("agg_trade_id") - _wide("prev_agg_trade_id")
     return seq.where(gap > 1).select(
         "symbol",
         F.col("prev_agg_trade_id").alias("after_id"),
         F.col("agg_trade_id").alias("before_id"),
-        (gap - 1).alias("missing"),
+        (gap - 1).try_cast("long").alias("missing"),
     )
 
 
@@ -134,7 +140,8 @@ def fill_range_islands(trades: DataFrame) -> DataFrame:
 
     A range starts a new island when its first id lies more than one past
     every earlier range's last id (ranges ordered by first id).  Each range
-    then belongs to the island of the latest start at or before it.
+    then belongs to the island of the latest start at or before it.  ``fills``
+    is null if no long can hold it.
     """
     ranges = trades.where(F.col("last_trade_id") >= F.col("first_trade_id")).select(
         "symbol", "agg_trade_id", "first_trade_id", "last_trade_id"
@@ -147,7 +154,7 @@ def fill_range_islands(trades: DataFrame) -> DataFrame:
     starts = reach.withColumn(
         "_start",
         F.when(
-            F.col("_reach").isNull() | (F.col("first_trade_id") - 1 > F.col("_reach")),
+            F.col("_reach").isNull() | (_wide("first_trade_id") - 1 > F.col("_reach")),
             F.col("first_trade_id"),
         ),
     )
@@ -159,7 +166,7 @@ def fill_range_islands(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("agg_trades"),
     )
     return islands.withColumn(
-        "fills", F.col("island_last") - F.col("island_first") + 1
+        "fills", (_wide("island_last") - _wide("island_first") + 1).try_cast("long")
     ).select("symbol", "island_first", "island_last", "agg_trades", "fills")
 
 

@@ -1,10 +1,11 @@
 """Frame ingest jobs and feed reports."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions import frames as fr
-from tradelake.functions.timecols import to_timestamp_ms, utc_date, utc_hour, utc_month
+from tradelake.functions.timecols import beyond_timestamps, to_timestamp_ms, utc_date, utc_hour, utc_month
 from tradelake.operators import feed, ingest, lake, wire
 from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
@@ -58,20 +59,22 @@ def publish_frames(frames: DataFrame, symbols: DataFrame, out: str, run_id: int
     """Ingest one run of frames: records to ``out/topic``, quarantine to
     ``out/quarantine``, accepted and rejected counts to ``out/runs``.
 
-    Frames are classified once; the topic and quarantine writes each read
-    that classification.  Counts are observed while the topic is written.
+    Frames are parsed once, while the topic is written; what the quarantine
+    needs is kept on disk until then.  Counts are observed on the way.
     """
-    classified = ingest.classify_frames(frames, symbols)
     stats = Observation(f"frames_{run_id}")
-    outcome = classified.observe(
+    outcome = ingest.classified_trades(frames, symbols).observe(
         stats,
         F.count(F.lit(1)).alias("frames"),
         F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("reject_reason") == fr.NOT_SUBSCRIBED, 1)).alias("dropped"),
         F.count(F.when(F.col("reject_reason").isin(*ingest.QUARANTINE_REASONS), 1)).alias("quarantined"),
-    )
-    write_parquet(topic_records_of(ingest.trades_from_classified(outcome)), f"{out}/topic")
-    write_parquet(ingest.rejects_from_classified(classified), f"{out}/quarantine")
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_parquet(topic_records_of(outcome.where("trade is not null").select("trade.*")), f"{out}/topic")
+        write_parquet(outcome.where("reject is not null").select("reject.*"), f"{out}/quarantine")
+    finally:
+        outcome.unpersist()
     counts = dict(stats.get)
     spark = frames.sparkSession
     run = spark.createDataFrame(
@@ -83,7 +86,10 @@ def publish_frames(frames: DataFrame, symbols: DataFrame, out: str, run_id: int
 
 
 def frames_to_topic(spark: SparkSession, root: str, out: str = None) -> DataFrame:
-    """Batch ingest of landed frames into the trades topic; returns the topic."""
+    """Batch ingest of landed frames into the trades topic; returns the topic.
+
+    For frames that landed as text files, pass ``read_frame_files`` to
+    ``publish_frames``."""
     out = out or fresh_dir(spark, "frames_to_topic")
     publish_frames(*_frames(spark, root), out)
     return spark.read.schema("key binary, value binary, topic string").parquet(f"{out}/topic")
@@ -113,16 +119,20 @@ def frames_to_serving(spark: SparkSession, root: str, out: str = None, table: st
     Rejected frames are quarantined; accepted ones are written partitioned by
     symbol and month, each file sorted by symbol, trade time and id, and
     appended to the table, which is created if absent and named after the
-    folder ``out`` unless ``table`` names it.
+    folder ``out`` unless ``table`` names it.  Times that no timestamp can hold
+    are null there; ``out/times_out_of_range`` keeps those rows as they were.
     """
     out = out or fresh_dir(spark, "frames_to_serving")
-    frames, symbols = _frames(spark, root)
-    classified = ingest.classify_frames(frames, symbols)
-    write_parquet(ingest.rejects_from_classified(classified), f"{out}/quarantine")
-    rows = serving_rows_from_trades(ingest.trades_from_classified(classified))
     table = table or table_of(out)
     location = open_serving_table(spark, table, f"{out}/serving")
-    write_serving(rows, location)
+    outcome = ingest.classified_trades(*_frames(spark, root)).persist(StorageLevel.DISK_ONLY)
+    try:
+        trades = outcome.where("trade is not null").select("trade.*")
+        write_serving(serving_rows_from_trades(trades), location)
+        write_parquet(beyond_timestamps(trades), f"{out}/times_out_of_range")
+        write_parquet(outcome.where("reject is not null").select("reject.*"), f"{out}/quarantine")
+    finally:
+        outcome.unpersist()
     register_partitions(spark, table)
     return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
 

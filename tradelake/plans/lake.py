@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.timecols import fits_timestamp
+from tradelake.functions.timecols import beyond_timestamps
 from tradelake.operators import lake
 from tradelake.operators.serving import with_month
 from tradelake.session import fresh_dir
@@ -99,8 +99,7 @@ def lake_to_serving(spark: SparkSession, root: str, out: str = None, table: str
     rows, commits = _lake(spark, root)
     write_serving(lake_serving_rows(rows, commits), location)
     register_partitions(spark, table)
-    unheld = rows.where(~fits_timestamp("trade_time") | ~fits_timestamp("ingestion_time"))
-    write_parquet(lake.lake_scan(unheld, commits), f"{out}/times_out_of_range")
+    write_parquet(lake.lake_scan(beyond_timestamps(rows), commits), f"{out}/times_out_of_range")
     return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.plans.topic import decoded_lake_rows
+from tradelake.plans.topic import write_topic_to_lake
 from tradelake.schemas import LAKE_COMMITS
 from tradelake.session import fresh_dir
-from tradelake.sinks.files import SERVING_TABLE_COLUMNS, append_to_lake, table_of, write_parquet
+from tradelake.sinks.files import SERVING_TABLE_COLUMNS, table_of
 from tradelake.sources.tables import read_table
 from tradelake.streaming.common import file_stream, run_until_done
 from tradelake.streaming.lake import lake_file_stream, lake_to_serving_stream
@@ -36,9 +36,7 @@ def records_to_serving(records: DataFrame, out: str, table: str) -> DataFrame:
     the files' paths, where an empty one is null.
     """
     spark = records.sparkSession
-    decoded, undecodable = decoded_lake_rows(records)
-    append_to_lake(decoded, f"{out}/lake", f"{out}/commits")
-    write_parquet(undecodable, f"{out}/quarantine")
+    write_topic_to_lake(records, f"{out}/lake", f"{out}/quarantine", f"{out}/commits")
     load_new_files(spark, out, table)
     return spark.table(table).select(*SERVING_TABLE_COLUMNS)
 

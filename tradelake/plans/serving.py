@@ -47,12 +47,21 @@ def fill_range_islands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_range_scan(
-    spark: SparkSession, root: str, symbol: str = None, t0_ms: int = RANGE_START_MS, t1_ms: int = RANGE_END_MS
+    spark: SparkSession, root: str, symbol: str = None, t0_ms: int = RANGE_START_MS, t1_ms: int = RANGE_END_MS,
+    location: str = None,
 ) -> DataFrame:
-    """Rows of one symbol over [t0, t1); by default the busiest symbol."""
-    table = _serving(spark, root)
+    """Rows of one symbol over [t0, t1); by default the busiest symbol.
+
+    Only the folders of the symbol and the months of the range are read from
+    ``location``, a serving table's files.  Without it the history is laid out
+    that way first.
+    """
+    if location is None:
+        location = fresh_dir(spark, "serving_range_scan")
+        write_serving(serving.with_month(_serving(spark, root)), location)
+    table = read_serving(spark, location)
     symbol = symbol if symbol is not None else serving.busiest_symbol(table)
-    return serving.range_scan(table, symbol, t0_ms, t1_ms)
+    return serving.range_scan(table, symbol, t0_ms, t1_ms).drop("month")
 
 
 def clustered_order(spark: SparkSession, root: str, out: str = None) -> DataFrame:

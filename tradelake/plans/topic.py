@@ -1,11 +1,12 @@
 """Topic jobs: wire codec, topic reports, offsets, and the topic-to-lake backfill."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import feed, lake, topic, wire
 from tradelake.session import fresh_dir
-from tradelake.sinks.files import read_lake, write_lake, write_parquet
+from tradelake.sinks.files import append_to_lake, read_lake, write_lake, write_parquet
 from tradelake.sources.tables import read_table
 
 
@@ -49,21 +50,34 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return topic.consumer_lag(_records(spark, root), read_table(spark, root, "stream_progress"))
 
 
-def decoded_lake_rows(records: DataFrame) -> tuple:
+def _decoded(records: DataFrame) -> DataFrame:
+    return wire.decode_records(wire.trades_topic(records), ["topic", "partition", "offset"])
+
+
+def _split(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good = decoded.where(F.col("decoded")).drop("topic", "partition", "offset", "decoded")
+    return lake.partition_columns(good), decoded.where(~F.col("decoded")).select("topic", "partition", "offset")
+
+
+def decoded_lake_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split decoded trades-topic records into lake rows (with UTC date and
     hour) and the quarantine of records that do not decode."""
-    decoded = wire.decode_records(wire.trades_topic(records), ["topic", "partition", "offset"])
-    good = lake.partition_columns(
-        decoded.where(F.col("decoded")).drop("topic", "partition", "offset", "decoded")
-    )
-    bad = decoded.where(~F.col("decoded")).select("topic", "partition", "offset")
-    return good, bad
-
-
-def write_topic_to_lake(records: DataFrame, lake_root: str, quarantine: str) -> None:
-    good, bad = decoded_lake_rows(records)
-    write_lake(good, lake_root)
-    write_parquet(bad, quarantine)
+    return _split(_decoded(records))
+
+
+def write_topic_to_lake(records: DataFrame, lake_root: str, quarantine: str, commits: str = None) -> None:
+    """Append records to a lake, and to its commit log if that is given; those
+    that do not decode go to ``quarantine``.  All are decoded once."""
+    decoded = _decoded(records).persist(StorageLevel.DISK_ONLY)
+    try:
+        good, bad = _split(decoded)
+        if commits:
+            append_to_lake(good, lake_root, commits)
+        else:
+            write_lake(good, lake_root)
+        write_parquet(bad, quarantine)
+    finally:
+        decoded.unpersist()
 
 
 def topic_to_lake(spark: SparkSession, root: str, out: str = None) -> DataFrame:
