@@ -12,8 +12,10 @@ bucket, every document is first compared with a few heads only, so the work is
 linear in its size.  Where that leaves several groups in a bucket, each document
 outside the largest is compared with the others, in blocks of bounded size, and
 tried against the most similar ones of other groups: first one, then more and
-more, until every pair that may be similar is in one group or was tried.
-Pairs are verified on their exact shingle sets, and linked documents form a
+more, until every pair that may be similar is in one group or was tried.  A
+document's parity bits rule out pairs without their sets: as many bits differ as
+shingles stand in one set only, or fewer.  So of many pages that are nearly
+similar enough, hardly any pair is tried.  Pairs are verified on their exact shingle sets, and linked documents form a
 group.
 """
 
@@ -35,8 +37,11 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 # Estimated similarities are off by about 0.04; pairs down to this far below are verified.
 MARGIN = 0.12
+# Bits of a document: whether the number of its shingles that fall on one is odd.
+PARITY_BITS = 2048
 # Documents of a bucket that all others are compared with.
 HEADS = 2
+SKETCH = ("signature", "parity", "size")
 BLOCK_DOCUMENTS = 2_000
 # How many times more partners a document is tried against in each further search.
 PARTNERS_GROWTH = 8
@@ -77,11 +82,31 @@ def signatures(shingle: np.ndarray, row: np.ndarray, rows: int, registers: int)
     return winner.reshape(rows, registers)
 
 
+def parities(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, which bits an odd number of its distinct shingles falls on."""
+    bits = np.sort(row * PARITY_BITS + (mix(shingle) % np.uint64(PARITY_BITS)).astype(np.int64))
+    bits, count = np.unique(bits, return_counts=True)
+    bits = bits[count % 2 == 1]
+    out = np.zeros(rows * PARITY_BITS // 64, np.uint64)
+    np.bitwise_or.at(out, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return out.reshape(rows, -1)
+
+
+def possible(parity: np.ndarray, size: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether pairs may be similar, by their parity bits and numbers of
+    shingles.  No similar pair is ruled out."""
+    unlike = np.bitwise_count(parity ^ others).sum(axis=-1, dtype=np.int64)
+    return unlike <= (size + sizes) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", 4 * SLICE_BYTES):
         words = Words.of(part.column("text"))
         hashes, row = words.shingles(SHINGLE_WORDS)
-        found = signatures(*_distinct(hashes, row), part.num_rows, REGISTERS)
+        distinct, owner = _distinct(hashes, row)
+        found = signatures(distinct, owner, part.num_rows, REGISTERS)
+        parity = parities(distinct, owner, part.num_rows)
+        size = np.bincount(owner, minlength=part.num_rows)
         # All words in order, as two sums with different weights of each place.
         place = np.arange(len(words.hash), dtype=np.uint64)
         place -= np.repeat(np.cumsum(words.count) - words.count, words.count).astype(np.uint64)
@@ -94,24 +119,27 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column("doc_id").take(pa.array(kept)),
                 pa.array([x.tobytes() for x in content[kept]], pa.binary()),
                 pa.array([x.tobytes() for x in found[kept]], pa.binary()),
+                pa.array([x.tobytes() for x in parity[kept]], pa.binary()),
+                pa.array(size[kept]),
             ],
-            ["doc_id", "content", "signature"],
+            ["doc_id", "content", "signature", "parity", "size"],
         )
 
 
-def _alike(left: pd.Series, right: pd.Series) -> np.ndarray:
-    a = np.frombuffer(b"".join(left), np.uint32).reshape(-1, REGISTERS)
-    b = np.frombuffer(b"".join(right), np.uint32).reshape(-1, REGISTERS)
-    return (a == b).mean(axis=1)
+def _matrix(values: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            alike = _alike(batch.column("head_signature").to_pylist(), batch.column("signature").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("head"), batch.column("doc"), pa.array(alike)], ["head", "doc", "alike"]
+            one, other = (
+                [_matrix(batch.column(f"{side}{name}").to_pylist(), kind) for name, kind in (("signature", np.uint32), ("parity", np.uint64))]
+                + [batch.column(f"{side}size").to_numpy()]
+                for side in ("head_", "")
             )
+            near = ((one[0] == other[0]).mean(axis=1) >= SIMILARITY - MARGIN) & possible(*one[1:], *other[1:])
+            yield batch.select(["head", "doc"]).filter(pa.array(near))
 
 
 def _across(group: pd.DataFrame, partners: int) -> pd.DataFrame:
@@ -119,12 +147,14 @@ def _across(group: pd.DataFrame, partners: int) -> pd.DataFrame:
     similar ones of other components, and whether any has more than these."""
     group = group.sort_values("doc", ignore_index=True)
     doc = group["doc"].to_numpy()
-    signature = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, REGISTERS)
+    signature, parity = _matrix(group["signature"], np.uint32), _matrix(group["parity"], np.uint64)
+    shingles = group["size"].to_numpy()
     component, size = np.unique(group["component"], return_inverse=True, return_counts=True)[1:]
     pairs, more = [np.zeros((0, 2), np.int64)], False
     for at in np.flatnonzero(component != size.argmax()):
         alike = (signature == signature[at]).mean(axis=1)
         near = np.flatnonzero((alike >= SIMILARITY - MARGIN) & (component != component[at]))
+        near = near[possible(parity[at], shingles[at], parity[near], shingles[near])]
         best = doc[near[np.argsort(-alike[near], kind="stable")[:partners]]]
         pairs.append(np.column_stack([np.minimum(best, doc[at]), np.maximum(best, doc[at])]))
         more |= len(near) > partners
@@ -133,7 +163,7 @@ def _across(group: pd.DataFrame, partners: int) -> pd.DataFrame:
 
 def banded(texts: DataFrame) -> DataFrame:
     """``bucket``, ``doc``, ``heads`` and ``members`` for each document and
-    band that it shares with others.  ``texts`` has doc and signature."""
+    band that it shares with others."""
     width = 4 * BAND_ROWS
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     entries = texts.select("doc", "signature", band).select(
@@ -149,10 +179,8 @@ def candidates(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (head, doc) of a bucket's heads and members that may be similar."""
     pairs = buckets.select(F.explode("heads").alias("head"), "doc").where("head <> doc")
     pairs = pairs.select(F.least("head", "doc").alias("head"), F.greatest("head", "doc").alias("doc")).distinct()
-    heading = texts.select(F.col("doc").alias("head"), F.col("signature").alias("head_signature"))
-    both = pairs.join(texts, "doc").join(heading, "head").select("head", "doc", "head_signature", "signature")
-    estimated = map_arrow(both, _estimate, "head long, doc long, alike double")
-    return estimated.where(F.col("alike") >= SIMILARITY - MARGIN).select("head", "doc")
+    heading = texts.select(F.col("doc").alias("head"), *(F.col(name).alias(f"head_{name}") for name in SKETCH))
+    return map_arrow(pairs.join(texts, "doc").join(heading, "head"), _estimate, "head long, doc long")
 
 
 def remaining_candidates(buckets: DataFrame, texts: DataFrame, grouped: DataFrame, partners: int) -> DataFrame:
@@ -214,34 +242,38 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     repeat an id are one document; other columns are not read.
     """
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(map_arrow(documents, _sketch, "doc_id long, content binary, signature binary"), "sketches")
-    first = sketches.groupBy("content").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    texts = stored(first.select("content", F.col("first.doc_id").alias("doc"), "first.signature"), "texts")
-    signed = texts.select("doc", "signature")
+    schema = "doc_id long, content binary, signature binary, parity binary, size long"
+    sketches = stored(map_arrow(documents, _sketch, schema), "sketches")
+    first = sketches.groupBy("content").agg(F.min(F.struct("doc_id", *SKETCH)).alias("first"))
+    texts = stored(first.select("content", F.col("first.doc_id").alias("doc"), *(f"first.{x}" for x in SKETCH)), "texts")
+    signed = texts.select("doc", *SKETCH)
     buckets = stored(banded(signed), "buckets")
     written = documents.select(F.col("doc_id").alias("doc"), "text")
     sets = stored(shingle_sets(written, buckets), "shingles")
     tried = stored(candidates(buckets, signed), "pairs")
-    links = stored(verified(tried, sets), "links")
+    grouped = components(stored(verified(tried, sets), "links"))
     partners = 1
     while not buckets.isEmpty():
-        found = stored(remaining_candidates(buckets, signed, components(links), partners), "found")
+        found = stored(remaining_candidates(buckets, signed, grouped, partners), "found")
         pairs = found.select("head", "doc").distinct().join(tried, ["head", "doc"], "left_anti")
         pairs = stored(pairs, "pairs")
         tried = tried.unionByName(pairs)
-        links = links.unionByName(stored(verified(pairs, sets), "links"))
+        links = stored(verified(pairs, sets), "links")
+        if not links.isEmpty():
+            # The groups so far are links to their smallest members.
+            grouped = components(links.unionByName(grouped.select(F.col("component").alias("head"), F.col("node").alias("doc"))))
         # Groups only grow, so a bucket without more pairs is done.
         buckets = stored(buckets.join(found.where("more").select("bucket").distinct(), "bucket", "left_semi"), "buckets")
         partners *= PARTNERS_GROWTH
 
-    copies = sketches.join(texts.select("content", "doc"), "content").where("doc_id <> doc")
-    copies = copies.select(F.col("doc").alias("head"), F.col("doc_id").alias("doc"))
-    grouped = components(links.unionByName(copies))
+    # Copies share the group of the first of them, which has the smallest id.
+    group = texts.join(grouped.withColumnRenamed("node", "doc"), "doc", "left").select("content", F.coalesce("component", "doc").alias("group"))
+    copies = sketches.select("doc_id", "content").join(group, "content").groupBy("doc_id").agg(F.min("group").alias("group"))
     return (
         documents.select("doc_id")
         .distinct()
-        .join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
+        .join(copies, "doc_id", "left")
+        .select("doc_id", F.coalesce("group", "doc_id").alias("group_id"))
     )
 
 
