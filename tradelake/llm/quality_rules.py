@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 MIN_SCORE = -0.125
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# The most documents that the trusted counts are taken from.
+TRUSTED_DOCUMENTS = 100_000
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -137,9 +139,16 @@ def quality_rules(documents: DataFrame, ratios: np.ndarray, min_score: float = M
     )
 
 
+def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """Ids of documents labelled good and not toxic: all, or ``limit`` of them
+    chosen by a hash of the id."""
+    good = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
+    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge all ``documents``; those labelled good and not toxic are trusted."""
+    """Judge all ``documents`` against those that ``labels`` marks as good."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    good = read(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    marked = documents.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    good = F.broadcast(trusted_ids(read(spark, folder, "labels")).withColumn("trusted", F.lit(True)))
+    marked = documents.join(good, "doc_id", "left")
     return quality_rules(documents, log_ratios(ngram_counts(marked, "trusted")))
