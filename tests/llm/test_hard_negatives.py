@@ -5,7 +5,8 @@ import pytest
 
 from tradelake.llm import hard_negatives
 
-SCHEMA = "vec_id long, embedding array<float>, label int, rank string"
+SCHEMA = "vec_id long, vector array<float>, label int, rank string"
+ANCHORS = "vec_id % 100 = 0"
 
 
 def _expected(rows):
@@ -13,7 +14,7 @@ def _expected(rows):
     kept = {}
     for vec, embedding, label, _ in rows:
         if label is not None and embedding is not None and None not in embedding and np.isfinite(embedding).all():
-            kept[vec] = (label if vec % 7 else (label + 1) % 10, np.floor(256 * np.array(embedding, np.float32).astype(float)))
+            kept[vec] = (label, np.floor(256 * np.array(embedding, np.float32).astype(float)))
     found = set()
     for anchor in (x for x in kept if x % 100 == 0):
         label, vector = kept[anchor]
@@ -38,16 +39,15 @@ def rows():
 
 
 @pytest.mark.parametrize("block", [hard_negatives.BLOCK_ANCHORS, 9])
-def test_negatives_equal_brute_force(spark, tmp_path, monkeypatch, rows, block):
+def test_negatives_equal_brute_force(spark, monkeypatch, rows, block):
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", block)
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = hard_negatives.embedding_negatives(spark, str(tmp_path)).collect()
+    found = hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), ANCHORS).collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == _expected(rows)
 
 
-def test_no_vectors(spark, tmp_path):
-    spark.createDataFrame([(100, None, None, "")], SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert hard_negatives.embedding_negatives(spark, str(tmp_path)).count() == 0
+def test_no_vectors(spark):
+    for rows in ([], [(100, None, None, "")]):
+        assert hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), ANCHORS).count() == 0
 
 
 def test_boxes_bound_all_scores():

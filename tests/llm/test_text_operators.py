@@ -113,6 +113,21 @@ def test_a_near_copy_is_found_among_many_less_similar_texts(spark):
     assert {r.doc_id: r.group_id for r in groups.collect()} == last
 
 
+def test_pages_of_one_template_are_hardly_tried(spark, monkeypatch):
+    """Made-up pages that share 75 % with each other: the number of pairs that
+    are verified grows with the pages, not with their square."""
+    pick, tried = random.Random(21), []
+    verify = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, sets: tried.append(pairs.count()) or verify(pairs, sets))
+    common = _sentence(pick, 150)
+    for pages in (100, 400):
+        tried.append(0)
+        rows = [(k, f"{common} {_sentence(pick, 25)}", None) for k in range(pages)]
+        groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert all(r.doc_id == r.group_id for r in groups)
+    assert sum(tried) < 400
+
+
 def test_repeated_phrases_do_not_hide_near_copies(spark):
     """Made-up pages, and the same with a phrase appended 60 times."""
     pick = random.Random(3)
@@ -125,7 +140,9 @@ def test_repeated_phrases_do_not_hide_near_copies(spark):
 
 def test_members_of_a_bucket_with_one_head_are_compared(spark):
     signature = {k: np.full(near_duplicates.REGISTERS, k, np.uint32).tobytes() for k in (1, 2)}
-    texts = spark.createDataFrame([(1, signature[1]), (2, signature[2]), (3, signature[2])], "doc long, signature binary")
+    parity = bytes(near_duplicates.PARITY_BITS // 8)
+    rows = [(k, signature[min(k, 2)], parity, 9) for k in (1, 2, 3)]
+    texts = spark.createDataFrame(rows, "doc long, signature binary, parity binary, size long")
     buckets = spark.createDataFrame([(0, k, [1], 3) for k in (1, 2, 3)], "bucket long, doc long, heads array<long>, members long")
     grouped = spark.createDataFrame([], "node long, component long")
     found = near_duplicates.remaining_candidates(buckets, texts, grouped, 1).select("head", "doc").distinct().collect()
@@ -201,6 +218,26 @@ def test_quality_rules_count_repeats(spark, empty):
     assert quality_rules.quality_rules(empty, np.zeros(16)).count() == 0
 
 
+def test_scores_are_mean_likelihood_ratios(spark):
+    """Made-up texts of few words, a third of them trusted; buckets enough that
+    no two n-grams share one."""
+    import math
+    from collections import Counter
+
+    pick = random.Random(12)
+    texts = [" ".join(pick.choices("abcdef" if k % 3 else "abxyz", k=pick.randint(0, 60))) for k in range(90)]
+    grams = [[*x, *zip(x, x[1:])] for x in (text.split() for text in texts)]
+    buckets = 1 << 22
+    corpus, target = Counter(g for x in grams for g in x), Counter(g for k, x in enumerate(grams) if k % 3 == 0 for g in x)
+    size = [sum(x.values()) + buckets for x in (corpus, target)]
+    ratio = {g: math.log((target[g] + 1) / size[1]) - math.log((corpus[g] + 1) / size[0]) for g in corpus}
+    rows = spark.createDataFrame([(k, text, k % 3 == 0) for k, text in enumerate(texts)], "doc_id long, text string, trusted boolean")
+    ratios = quality_rules.log_ratios(quality_rules.ngram_counts(rows, "trusted", buckets), buckets)
+    for r in quality_rules.quality_rules(rows, ratios).collect():
+        expected = sum(ratio[g] for g in grams[r.doc_id]) / max(len(grams[r.doc_id]), 1)
+        assert abs(r.score - expected) < 1e-9 and r.kept == (not r.base_failed and expected >= quality_rules.MIN_SCORE)
+
+
 def test_classifier_learns_from_document_labels(spark, empty):
     pick = random.Random(2)
     rows = []
@@ -255,6 +292,45 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     assert {r.page_id: r.verdict for r in found} == {k: "block" for k in range(51)} | {51: "allow"}
 
 
+def test_ranks_equal_the_matrix_solution(spark):
+    """Made-up links between twelve hosts, one of them without any."""
+    pick = np.random.default_rng(5)
+    linked = pick.random((12, 12)) < 0.25
+    np.fill_diagonal(linked, False)
+    linked[11] = linked[:, 11] = False
+    seed = np.round(pick.random((2, 12)), 2)
+    links = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in np.argwhere(linked).tolist()], "source string, target string")
+    seeds = spark.createDataFrame([(f"h{k}", *seed[:, k].tolist()) for k in range(12)], "host string, trust double, distrust double")
+    found = {(r.kind, r.host): (r.rank, r.most) for r in url_filters.page_ranks(seeds, links, tolerance=1e-9).collect()}
+    for kind, start, graph in (("trust", seed[0], linked), ("distrust", seed[1], linked.T)):
+        passed = 0.85 * (graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)).T
+        solve = lambda x: np.linalg.solve(np.eye(12) - passed, 0.15 * x) - 0.15 * x
+        for k, expected in enumerate(zip(solve(start), solve(np.ones(12)))):
+            assert np.allclose(found[kind, f"h{k}"], expected, atol=1e-6)
+
+
+def test_url_rules_longest_first(spark, empty):
+    """Made-up urls for each rule, and without any."""
+    pages = {
+        "https://a.com/x": ("a.com", "/x", "com/", "allow"),
+        "http://EXAMPLE.com/en/a?b": ("example.com", "/en/a", "example.com/en/", "block"),
+        "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://x.example.com/en/#c": ("x.example.com", "/en/", "example.com/en/", "block"),
+        "http://example.com/fr/": ("example.com", "/fr/", "com/", "allow"),
+        "ftp://b.net/es/1": ("b.net", "/es/1", "net/es/", "block"),
+        "//b.net/es": ("", "", None, "allow"),
+        "x://c.net/fr/": ("c.net", "/fr/", "net/fr/", "block"),
+        "x://d.net/en/fr/": ("d.net", "/en/fr/", None, "allow"),
+        "x://com?/": ("com", "", None, "allow"),
+    }
+    rules = spark.createDataFrame(url_filters.RULES, "host string, path string, verdict string")
+    schema = "page_id long, url string, html string, host string"
+    rows = spark.createDataFrame([(k, url, None, "clashing name") for k, url in enumerate(pages)], schema)
+    found = url_filters.judged(rows, rules).orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(pages.values())
+    assert url_filters.judged(rows.limit(0), rules).count() == 0
+
+
 def test_events_fold_into_messages_and_read_back(spark):
     """A made-up log with a discarded draft, an edit and control strings."""
     log = [

@@ -17,10 +17,10 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.llm.tables import map_arrow, read, stored
+from tradelake.llm.tables import map_arrow, stored
 
 POSITIVES, NEGATIVES = 5, 10
 # A negative's score as percent of the positive's.
@@ -215,14 +215,3 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = POSITIVE
         named = named.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
         results.append(stored(named, "negatives"))
     return reduce(DataFrame.unionByName, results)
-
-
-def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Mine hard negatives from all ``embeddings``, for every hundredth id.
-
-    Every seventh id gets the next label, which stands for labels that were
-    corrected later.
-    """
-    vectors = read(spark, folder, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(vectors.select("vec_id", label.alias("label"), F.col("embedding").alias("vector")), "vec_id % 100 = 0")
