@@ -26,9 +26,9 @@ from tradelake.llm.tables import map_arrow, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
-BATCH_BYTES = 4 * SLICE_BYTES
-# Pieces that a worker remembers, and the most tokens of one: at most 60 MB.
-CACHE_PIECES = 1 << 18
+BATCH_BYTES = SLICE_BYTES
+# Pieces that a worker remembers, and the most tokens of one: at most 30 MB.
+CACHE_PIECES = 1 << 17
 CACHE_TOKENS = 32
 
 # Stands for a space in the pieces of sentencepiece models.
@@ -85,6 +85,32 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return start[np.append(True, start[1:] != start[:-1])] if len(start) else start
 
 
+def spread_out(pool: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of a pool, given by their sizes, one after another in the order
+    of their numbers ``which``, and the offsets of each."""
+    place, number = np.cumsum(size) - size, size[which]
+    ends = np.append(0, np.cumsum(number))
+    return pool[np.repeat(place[which] - ends[:-1], number) + np.arange(ends[-1])], ends
+
+
+class Pieces:
+    """The distinct pieces of a text column: their hashes as ``keys``, which of
+    them stand in the texts one after another, and the ``bounds`` of each text
+    in these."""
+
+    def __init__(self, column: pa.Array):
+        self.data, offsets = text_bytes(column)
+        start = _pieces(self.data, offsets)
+        end = np.append(start[1:], len(self.data))
+        distinct, first, self.which = np.unique(hash_ranges(self.data, start, end), return_index=True, return_inverse=True)
+        self.keys, self.start, self.end = distinct.tolist(), start[first], end[first]
+        self.bounds = np.searchsorted(start, offsets)
+
+    def texts(self, numbers: list[int]) -> list[str]:
+        raw = self.data.tobytes()
+        return [raw[a:b].decode() for a, b in zip(self.start[numbers].tolist(), self.end[numbers].tolist())]
+
+
 def _merges_within_words(model) -> bool:
     """Whether a sentencepiece model merges the text as it is, and has no
     piece with a space after another character."""
@@ -168,15 +194,14 @@ class Encoder:
             return np.frombuffer(b"".join(found), np.uint32), ends
         if self.adds_space:  # before every text, so that all pieces begin with one
             column = pc.binary_join_element_wise("", column.fill_null(""), " ")
-        data, offsets = text_bytes(column)
-        start = _pieces(data, offsets)
-        end = np.append(start[1:], len(data))
-        distinct, first, which = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
-        keys, known = distinct.tolist(), self.known
+        return self.ids_of_pieces(Pieces(column))
+
+    def ids_of_pieces(self, pieces: "Pieces") -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that are cut already; those of a sentencepiece
+        model begin with one more space."""
+        keys, known = pieces.keys, self.known
         new = [k for k, key in enumerate(keys) if key not in known]
-        raw = data.tobytes()
-        bounds = zip(start[first[new]].tolist(), end[first[new]].tolist())
-        found = self._encode([raw[a:b].decode() for a, b in bounds])
+        found = self._encode(pieces.texts(new))
         known.update(zip(map(keys.__getitem__, new), found))
         pool = list(map(known.__getitem__, keys))
         for k, ids in zip(new, found):
@@ -186,11 +211,8 @@ class Encoder:
             for key in list(islice(known, len(known) // 2)):
                 del known[key]
         size = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
-        place = np.cumsum(size) - size
-        number = size[which]
-        ends = np.concatenate([[0], np.cumsum(number)])
-        take = np.repeat(place[which] - ends[:-1], number) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(pool), np.uint32)[take], ends[np.searchsorted(start, offsets)]
+        ids, ends = spread_out(np.frombuffer(b"".join(pool), np.uint32), size, pieces.which)
+        return ids, ends[pieces.bounds]
 
 
 @lru_cache(maxsize=2)
