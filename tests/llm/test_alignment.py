@@ -96,4 +96,5 @@ def test_no_documents_and_repeated_rows(spark):
     found = alignment.aligned(empty)
     assert alignment.with_link_scores(found, alignment.link_counts(found).toPandas()).count() == 0
     twice = alignment.aligned(spark.createDataFrame([(1, "a text", ""), (1, "a text", "")], SCHEMA))
+    twice = twice.where("links is null")
     assert [r["count"] for r in twice.groupBy("groups").agg(F.count("*").alias("count")).collect()] == [2]

@@ -7,7 +7,6 @@ come again and again, so a worker aligns each pair of id tuples once.
 """
 
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,59 +16,82 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.hashing import SLICE_BYTES, slices, text_bytes
+from tradelake.llm.hashing import SLICE_BYTES, mix, slices, text_bytes
 from tradelake.llm.tables import map_arrow, read, stored
-from tradelake.llm.tokens import Encoder, default_tokenizer, encoder
+from tradelake.llm.tokens import Encoder, Pieces, default_tokenizer, encoder, spread_out
 
 OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 # Windows that a worker remembers.
-MEMO_WINDOWS = 1 << 17
+MEMO_WINDOWS = 1 << 16
+# Links that are kept until they are counted.
+HELD_LINKS = 1 << 20
+# Pairs in one batch of counts.
+COUNTED_PAIRS = 1 << 14
 # Documents whose links are scored at once.
 SCORED_ROWS = 512
 
 
 class Vocabulary:
-    """Bytes of every token, as lengths and as whether they begin with a space."""
+    """Bytes of every token, their number, and whether they begin with a space."""
 
     def __init__(self, library: Encoder):
         self.token = library.vocabulary
         self.size = np.array([len(x) for x in self.token], np.int64)
+        self.bytes = np.frombuffer(b"".join(self.token), np.uint8)
         self.spaced = np.array([x[:1] == b" " for x in self.token])
 
 
-def window_groups(left: array, right: array, left_size: list[int], right_size: list[int]) -> tuple[str, bytes, bytes]:
-    """The groups of one window as text, ``a1,a2|b1;a3|b2``, and the last
-    token of either side in each: these are linked, as they end together.
-    The whole window ends together."""
-    groups, linked_a, linked_b = [], array("i"), array("i")
-    i = a = b = 0
-    end, other = left_size[left[0]], 0
-    for j, token in enumerate(right):
-        other += right_size[token]
-        while end < other:
-            i += 1
-            end += left_size[left[i]]
-        if end == other:
-            groups.append(f"{','.join(map(str, left[a : i + 1]))}|{','.join(map(str, right[b : j + 1]))}")
-            linked_a.append(left[i])
-            linked_b.append(token)
-            a, b = i + 1, j + 1
-    return ";".join(groups), linked_a.tobytes(), linked_b.tobytes()
+class Windows:
+    """Alignments of windows, by their two id tuples: the groups as text,
+    ``a1,a2|b1;a3|b2``, and the last token of either side in each group, which
+    are linked as they end together."""
+
+    def __init__(self, left: Vocabulary, right: Vocabulary):
+        self.left, self.right = left.size, right.size
+        self.shift = len(left.size)
+        # Ids as text before a further id of their side and as a group's last ones.
+        names = [*map(str, range(len(left.size))), *map(str, range(len(right.size)))]
+        ends = ["|"] * len(left.size) + [";"] * len(right.size)
+        self.names = [f"{x}," for x in names] + [x + end for x, end in zip(names, ends)] + ["\n"]
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
+
+    def of(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes, bytes]]:
+        """The alignments of distinct windows; new ones are worked out together."""
+        new = [key for key in keys if key not in self.known]
+        self.known.update(zip(new, self.align(new)))
+        found = list(map(self.known.__getitem__, keys))
+        if len(self.known) > MEMO_WINDOWS:
+            self.known.clear()
+        return found
+
+    def align(self, keys: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, bytes, bytes]]:
+        a, b = (np.frombuffer(b"".join([key[k] for key in keys]), np.uint32).astype(np.int64) for k in (0, 1))
+        a_end, b_end = np.cumsum(self.left[a]), np.cumsum(self.right[b])
+        a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+        window = np.cumsum([len(key[0]) // 4 for key in keys]) - 1
+        # Each group's left ids come before its right ones, and a line ends with each window.
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        order = np.argsort(np.concatenate([3 * a_group, 3 * b_group + 1, 3 * a_group[window] + 2]), kind="stable")
+        size = self.shift + len(self.right)
+        name = np.concatenate([a + size * a_last, b + self.shift + size * b_last, np.full(len(window), 2 * size)])
+        texts = "".join(map(self.names.__getitem__, name[order].tolist())).split("\n")
+        linked = [x.astype(np.int32).tobytes() for x in (a[a_last], b[b_last])]
+        ends = (4 * (a_group[window] + 1)).tolist()
+        return ((text[:-1], linked[0][p:q], linked[1][p:q]) for text, p, q in zip(texts, [0, *ends], ends))
 
 
 def _comparable(texts: pa.Array, sides: list[tuple]) -> np.ndarray:
     """Which texts are not empty and equal the joined bytes of their tokens on
     both sides, with one more space in front."""
     data, offsets = text_bytes(texts)
-    whole = data.tobytes()
     good = np.diff(offsets) > 1
     for (ids, bounds), vocabulary in sides:
-        joined = b"".join(map(vocabulary.token.__getitem__, ids.tolist()))
-        if joined == whole:
+        joined, ends = spread_out(vocabulary.bytes, vocabulary.size, ids)
+        if np.array_equal(joined, data):
             continue
-        at = np.append(0, np.cumsum(vocabulary.size[ids]))[bounds]
+        at = ends[bounds]
         for row in np.flatnonzero(good):
-            good[row] = joined[at[row] : at[row + 1]] == whole[offsets[row] : offsets[row + 1]]
+            good[row] = np.array_equal(joined[at[row] : at[row + 1]], data[offsets[row] : offsets[row + 1]])
     return good
 
 
@@ -79,18 +101,44 @@ def _chosen(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return ids[np.repeat(rows, np.diff(bounds))], np.append(0, np.cumsum(count))
 
 
+def _distinct_windows(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows given by ids and ends on each side, one of each content, and
+    which of these each window equals.  Contents are told apart by hashes."""
+    total = np.uint64(0)
+    for side, (ids, ends) in enumerate(sides):
+        starts = np.append(0, ends)[:-1]
+        place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(0, ends)))
+        hashes = mix(mix(ids.astype(np.uint64) << np.uint64(1) | np.uint64(side)) + place.astype(np.uint64))
+        total = total + (np.add.reduceat(hashes, starts) if len(ends) else np.zeros(0, np.uint64))
+    return np.unique(total, return_index=True, return_inverse=True)[1:]
+
+
+def _with_links(pairs: np.ndarray, counts: np.ndarray, links: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs and their counts, with further links counted in."""
+    keys = np.concatenate([pairs, *links])
+    counts = np.append(counts, np.ones(len(keys) - len(pairs), np.int64))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _align(left_path: str, right_path: str):
-    names = ["doc_id", "n_a", "n_b", "groups", "linked_a", "linked_b"]
+    names = ["doc_id", "n_a", "n_b", "groups", "linked_a", "linked_b", "links"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = encoder(left_path, True), encoder(right_path, True)
         first, second = Vocabulary(left), Vocabulary(right)
-        sizes = first.size.tolist(), second.size.tolist()
-        memo: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
-        for part in slices(batches, "text", 2 * SLICE_BYTES):
+        windows = Windows(first, second)
+        pairs, counts, held, kind = np.zeros(0, np.int64), np.zeros(0, np.int64), [], None
+        for part in slices(batches, "text", SLICE_BYTES // 4):
             texts = part.column("text").fill_null("")
             spaced = pc.binary_join_element_wise("", texts, " ")
-            a, b = left.ids(spaced), right.ids(texts)
+            if left.by_piece and right.adds_space:
+                pieces = Pieces(spaced)
+                a, b = left.ids_of_pieces(pieces), right.ids_of_pieces(pieces)
+            else:
+                a, b = left.ids(spaced), right.ids(texts)
             good = _comparable(spaced, [(a, first), (b, second)])
             (a, a_bounds), (b, b_bounds) = _chosen(*a, good), _chosen(*b, good)
 
@@ -102,27 +150,37 @@ def _align(left_path: str, right_path: str):
                 anchor &= (b_end[other] == a_end) & np.append(second.spaced[b[1:]], True)[other]
             i = np.flatnonzero(anchor) + 1
             j = other[i - 1] + 1
+            # Equal windows of the batch are looked up once.
+            first_of, which = _distinct_windows((a, i), (b, j))
+            p, q = np.append(0, i)[first_of] * 4, np.append(0, j)[first_of] * 4
             a_raw, b_raw = a.tobytes(), b.tobytes()
-            found, p, q = [], 0, 0
-            for m, n in zip((4 * i).tolist(), (4 * j).tolist()):
-                key = a_raw[p:m], b_raw[q:n]
-                value = memo.get(key)
-                if value is None:
-                    if len(memo) >= MEMO_WINDOWS:
-                        memo.clear()
-                    value = memo[key] = window_groups(array("i", key[0]), array("i", key[1]), *sizes)
-                found.append(value)
-                p, q = m, n
+            places = zip(p.tolist(), (4 * i[first_of]).tolist(), q.tolist(), (4 * j[first_of]).tolist())
+            found = windows.of([(a_raw[p:m], b_raw[q:n]) for p, m, q, n in places])
             # A text's last tokens end together, so windows never span two texts.
             window = np.searchsorted(i, a_bounds, side="right")
-            groups = [";".join([x[0] for x in found[u:v]]) for u, v in zip(window[:-1].tolist(), window[1:].tolist())]
-            size = np.append(0, np.cumsum([len(x[1]) // 4 for x in found])).astype(np.int32)
-            linked = [
-                pa.ListArray.from_arrays(pa.array(size[window]), pa.array(np.frombuffer(b"".join([x[k] for x in found]), np.int32)))
-                for k in (1, 2)
-            ]
+            texts = list(map([x[0] for x in found].__getitem__, which.tolist()))
+            groups = [";".join(texts[u:v]) for u, v in zip(window[:-1].tolist(), window[1:].tolist())]
+            size = np.array([len(x[1]) // 4 for x in found], np.int64)
+            linked, pair = [], np.int64(0)
+            for side in (1, 2):
+                values, ends = spread_out(np.frombuffer(b"".join([x[side] for x in found]), np.int32), size, which)
+                linked.append(pa.ListArray.from_arrays(pa.array(ends[window].astype(np.int32)), pa.array(values)))
+                pair = pair << 32 | values
+            held.append(pair)
+            if sum(map(len, held)) > HELD_LINKS:
+                pairs, counts = _with_links(pairs, counts, held)
+                held = []
+            kind = part.schema.field("doc_id").type
             columns = [part.column("doc_id"), pa.array(np.diff(a_bounds)), pa.array(np.diff(b_bounds)), pa.array(groups, pa.string()), *linked]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(part.num_rows, pa.int64())], names)
+        pairs, counts = _with_links(pairs, counts, held)
+        for at in range(0, len(pairs), COUNTED_PAIRS):
+            # A pair and its count in this task, as a row without a document.
+            some = slice(at, at + COUNTED_PAIRS)
+            one = pa.array(np.arange(len(pairs[some]) + 1, dtype=np.int32))
+            a, b = (pa.ListArray.from_arrays(one, pa.array(x.astype(np.int32))) for x in (pairs[some] >> 32, pairs[some] & 0xFFFFFFFF))
+            rest = [pa.nulls(len(a), x) for x in (kind, pa.int64(), pa.int64(), pa.string())]
+            yield pa.RecordBatch.from_arrays([*rest, a, b, pa.array(counts[some])], names)
 
     return align
 
@@ -133,6 +191,9 @@ def aligned(documents: DataFrame, tokenizer: str | None = None, other: str | Non
     (``a1,a2|b1;a3|b2,b3``, ids in order), and the linked tokens, those that
     end together, as two arrays ``linked_a`` and ``linked_b``.
 
+    Rows with ``links`` are no documents but counts, for ``link_counts``:
+    how many links of some documents hold the pair.
+
     The first tokenizer gets a space before the text, as the other adds one
     itself; strings of special tokens are plain text.  A text that is null or
     empty, or that a tokenizer does not give back byte for byte, has no
@@ -142,7 +203,7 @@ def aligned(documents: DataFrame, tokenizer: str | None = None, other: str | Non
     other = other or os.path.join(os.environ["TOKENIZER_DIR"], OTHER_TOKENIZER_FILE)
     inputs = documents.select("doc_id", "text")
     kind = inputs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_a long, n_b long, groups string, linked_a array<int>, linked_b array<int>"
+    schema = f"doc_id {kind}, n_a long, n_b long, groups string, linked_a array<int>, linked_b array<int>, links long"
     return map_arrow(inputs, _align(path, other), schema)
 
 
@@ -153,8 +214,8 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     most as many pairs as both vocabularies have tokens and ends of tokens,
     however many documents there are.
     """
-    links = alignments.select(F.explode(F.arrays_zip("linked_a", "linked_b")).alias("link"))
-    return links.groupBy(F.col("link.linked_a").alias("a"), F.col("link.linked_b").alias("b")).agg(F.count("*").alias("links"))
+    pair = F.element_at("linked_a", 1).alias("a"), F.element_at("linked_b", 1).alias("b")
+    return alignments.where("links is not null").groupBy(*pair).agg(F.sum("links").alias("links"))
 
 
 def with_link_scores(alignments: DataFrame, counts: pd.DataFrame) -> DataFrame:
@@ -164,7 +225,7 @@ def with_link_scores(alignments: DataFrame, counts: pd.DataFrame) -> DataFrame:
     best = (counts["links"] == counts.groupby("b")["links"].transform("max")).to_numpy()
     order = np.argsort(key)
     key, count, best = key[order], counts["links"].to_numpy(np.int64)[order], best[order]
-    kept = [x for x in alignments.columns if x not in ("linked_a", "linked_b")]
+    kept = [x for x in alignments.columns if x not in ("linked_a", "linked_b", "links")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x.slice(at, SCORED_ROWS) for x in batches for at in range(0, x.num_rows, SCORED_ROWS)):
@@ -180,7 +241,7 @@ def with_link_scores(alignments: DataFrame, counts: pd.DataFrame) -> DataFrame:
             )
 
     schema = ", ".join(f"`{x}` {alignments.schema[x].dataType.simpleString()}" for x in kept)
-    return map_arrow(alignments, score, f"{schema}, n_links long, n_best long, count_sum long")
+    return map_arrow(alignments.where("links is null"), score, f"{schema}, n_links long, n_best long, count_sum long")
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +250,6 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     number = F.size("linked_a").cast("long")  # each group ends with a link
     found = aligned(read(spark, folder, "documents"))
-    found = stored(found.select("doc_id", "n_a", "n_b", number.alias("n_groups"), groups.alias("groups_sha256"), "linked_a", "linked_b"), "alignments")
+    found = stored(found.select("doc_id", "n_a", "n_b", number.alias("n_groups"), groups.alias("groups_sha256"), "linked_a", "linked_b", "links"), "alignments")
     scored = with_link_scores(found, link_counts(found).toPandas())
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
