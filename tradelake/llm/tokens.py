@@ -170,6 +170,8 @@ class Encoder:
             special = {x["content"] for x in parts["added_tokens"]}
             self.special = () if plain else tuple(special)
             self.fast = _fast_merges(parts)
+            if self.fast and not self.special:
+                self.library = None  # no text needs it, and it takes much memory
             byte_of = _byte_of()
             self.vocabulary = [b""] * model.get_vocab_size()
             for token, k in model.get_vocab().items():
@@ -180,6 +182,8 @@ class Encoder:
             found = self.library([x[1:] for x in texts])
         elif self.fast is None:
             found = self.library(texts)
+        elif not self.special:
+            found = map(self.fast, texts)
         else:
             # Only the file's own library knows its special tokens.
             found = [self.library([x])[0] if any(map(x.__contains__, self.special)) else self.fast(x) for x in texts]
