@@ -1,5 +1,7 @@
 """Loads through lake files, and live boards and bars, on made-up trades."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from tradelake.plans import loads
 from tradelake.plans import serving as serving_jobs
 from tradelake.plans.ingest import topic_records_of
 from tradelake.plans.topic import decoded_lake_rows
-from tradelake.schemas import SYMBOLS, TOPIC_RECORDS, TRADE
-from tradelake.sinks.files import write_lake
+from tradelake.functions.paths import unescape
+from tradelake.schemas import LAKE_COMMITS, LAKE_ROWS, SYMBOLS, TOPIC_RECORDS, TRADE
+from tradelake.sinks.files import append_serving, append_to_lake, create_serving_table, write_lake
 from tradelake.sources.tables import read_frame_files, read_table
 from tradelake.streaming import ingest as live
 from tradelake.streaming.common import run_until_done
+from tradelake.streaming.lake import LAKE_FILE, new_records_to_lake, read_stream_lake
 
 HOUR = 3_600_000
 NOW = 1_700_000_000_000
@@ -58,6 +62,78 @@ def test_every_decodable_record_is_carried(spark, small, tmp_path):
     spark.sql("DROP TABLE all_records")
 
 
+def _lake_rows(spark, root):
+    files = spark.read.schema(LAKE_FILE).option("recursiveFileLookup", "true").parquet(root)
+    return files.select(unescape("_metadata.file_path").alias("file_path"), "*")
+
+
+def test_backfill_adds_what_the_lake_lacks_once(spark, tmp_path):
+    root, log = f"{tmp_path}/lake", f"{tmp_path}/commits"
+    held = [_trade("A/B", 2, price="9"), _trade("", 5)]
+    append_to_lake(lake.partition_columns(spark.createDataFrame(held, TRADE)), root, log)
+    # No commit lists this file.
+    write_lake(lake.partition_columns(spark.createDataFrame([_trade("abc", 4)], TRADE)), root)
+    first = _trade("A/B", 1, NOW, NOW + 1, "3")
+    trades = [_trade("A/B", 1, NOW, NOW + 2), first, _trade("A/B", 2), _trade("", 3), _trade("", 5), _trade("abc", 4)]
+    for expected in ([first, (None, *_trade("", 3)[1:]), _trade("abc", 4)], []):
+        rows, commits = _lake_rows(spark, root), spark.read.schema(LAKE_COMMITS).parquet(log)
+        added = loads.backfill_lake(_records(spark, trades), rows, commits, root, log)
+        assert {tuple(r)[:9] for r in added.collect()} == set(expected) and added.count() == len(expected)
+    batches = spark.read.schema(LAKE_COMMITS).parquet(log).groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in batches} == {0: 2, 1: 3}
+
+
+def test_writer_starts_at_the_latest_records_and_then_loses_none(spark, tmp_path):
+    def at(ms):
+        return datetime.fromtimestamp(ms / 1000, timezone.utc)
+
+    # Trade k is published at hour k; the first start is at hour 2, the second at hour 9.
+    for start, numbers in ((2, (1, 3)), (9, (0, 2, 4, 10))):
+        records = _records(spark, [_trade("abc", k, NOW + k * HOUR) for k in numbers], 100 * start).collect()
+        times = [*(at(NOW + k * HOUR) for k in numbers), at(NOW + 9 * HOUR)]
+        timed = [(*r[:5], time, 0) for r, time in zip(records, times)]
+        spark.createDataFrame(timed, TOPIC_RECORDS).write.mode("append").parquet(f"{tmp_path}/topic")
+        queries = new_records_to_lake(
+            spark, f"{tmp_path}/topic", f"{tmp_path}/lake", f"{tmp_path}/bad", f"{tmp_path}/checkpoint",
+            at(NOW + start * HOUR), {"availableNow": True},
+        )
+        for query in queries:
+            run_until_done(query)
+    assert sorted(r.agg_trade_id for r in read_stream_lake(spark, f"{tmp_path}/lake").collect()) == [2, 3, 4, 10]
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
+
+
+def test_repair_writes_wrong_partitions_only(spark, tmp_path):
+    def serving_rows(trades):
+        return serving.with_month(lake.serving_rows(spark.createDataFrame(trades, TRADE)))
+
+    def files():
+        found = spark.table("repaired_trades").select("symbol", "month", F.col("_metadata.file_path").alias("f"))
+        return {tuple(r) for r in found.distinct().collect()}
+
+    odd, month = "O'x\\y %é", 31 * 24 * HOUR
+    right, doubled, missed = _trade("abc", 1), _trade(odd, 2), _trade(odd, 3)
+    far, unknown, nameless = _trade("new", 4, NOW + month), _trade(odd, 9), _trade(None, 5)
+    in_lake = [right, doubled, missed, far, nameless]
+    paths = {t[0]: f"made-up/symbol={(t[0] or '').replace('%', '%25')}/date=2023-11-14/hour=22/{k}.parquet" for k, t in enumerate(in_lake)}
+    rows = spark.createDataFrame([(paths[t[0]], *t[1:]) for t in in_lake], LAKE_ROWS)
+    commits = spark.createDataFrame([(0, path, 1, "add", None) for path in paths.values()], LAKE_COMMITS)
+
+    create_serving_table(spark, "repaired_trades", f"{tmp_path}/serving")
+    append_serving(serving_rows([right, doubled, doubled, unknown, unknown, nameless, nameless]), "repaired_trades")
+    before = files()
+    assert serving_jobs.repair_serving(spark, "repaired_trades", rows, commits, f"{tmp_path}/first") == 3
+    assert {f[0] for f in before & files()} == {"abc"}
+    expected = serving_rows([*in_lake, unknown, unknown])
+    table = spark.table("repaired_trades").select(expected.columns)
+    assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
+    assert serving_jobs.repair_serving(spark, "repaired_trades", rows, commits, f"{tmp_path}/second") == 0
+    # Later loads follow the partitions that moved.
+    append_serving(serving_rows([_trade(odd, 10)]), "repaired_trades")
+    assert spark.table("repaired_trades").where(F.col("symbol") == odd).count() == 5
+    spark.sql("DROP TABLE repaired_trades")
+
+
 def test_text_files_give_the_same_records_as_the_table(spark, small, symbols, tmp_path):
     """The table's frames as text lines; both streams and batches read them."""
     frames = read_table(spark, small, "trade_frames")

@@ -36,6 +36,7 @@ CASES = [
     (serving, "serving_month_partitions", "SERVING_MONTH_PARTITIONS_SQL"),
     (serving, "trade_id_gaps", "TRADE_ID_GAPS_SQL"),
     (serving, "fill_range_islands", "FILL_RANGE_ISLANDS_SQL"),
+    (serving, "serving_repair", "SERVING_REPAIR_SQL"),
     (market, "ohlcv_1m", "OHLCV_1M_SQL"),
     (market, "ohlcv_1h", "OHLCV_1H_SQL"),
     (market, "daily_summary", "DAILY_SUMMARY_SQL"),

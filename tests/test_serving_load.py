@@ -52,15 +52,16 @@ def test_table_shows_every_load_and_prunes_folders(spark, small, tmp_path):
     first = lake_jobs.lake_to_serving(spark, small, f"{tmp_path}/load", "loaded_trades")
     rows = first.count()
     assert rows and spark.table("loaded_trades").count() == rows
+    symbol, month = first.select("symbol", "month").where("symbol is not null and month is not null").first()
+    once = first.where((F.col("symbol") == symbol) & (F.col("month") == month)).count()
     lake_jobs.lake_to_serving(spark, small, f"{tmp_path}/again", "loaded_trades")
     table = spark.table("loaded_trades")
     assert table.count() == 2 * rows
-    symbol, month = first.select("symbol", "month").where("symbol is not null and month is not null").first()
     found = table.where((F.col("symbol") == symbol) & (F.col("month") == month))
     plan = found._jdf.queryExecution().executedPlan().toString()
     filters = plan[plan.index("PartitionFilters") :].split("]")[0]
     assert "symbol" in filters and "month" in filters
-    assert found.count() == 2 * first.where((F.col("symbol") == symbol) & (F.col("month") == month)).count()
+    assert once and found.count() == 2 * once
     spark.sql("DROP TABLE loaded_trades")
 
 

@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The folder in which Spark puts rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,7 +32,8 @@ def unescape(text) -> Column:
 
 
 def path_symbol(path) -> Column:
-    return unescape(raw_segment(path, "symbol"))
+    segment = raw_segment(path, "symbol")
+    return F.when(segment != NO_VALUE, unescape(segment))
 
 
 def path_date(path) -> Column:

@@ -180,5 +180,26 @@ def late_routing(lake_rows: DataFrame, commits: DataFrame, late_ms: int = 3_600_
     )
 
 
+def trades_missing_in_lake(decoded: DataFrame, held: DataFrame) -> DataFrame:
+    """Trades of decoded topic records that the lake rows ``held`` lack, each once.
+
+    Trades are told apart by symbol and id, an empty symbol being null as in the
+    lake's paths.  Of repeated records the one ingested first counts, then the
+    one at the least partition and offset.  What the lake holds is left alone,
+    even with other values.
+    """
+    symbol = F.when(F.col("symbol") != "", F.col("symbol"))
+    rest = [name for name in LAKE_COLUMNS if name not in ("agg_trade_id", "ingestion_time")]
+    first = (
+        decoded.where("decoded")
+        .groupBy(symbol.alias("symbol"), "agg_trade_id")
+        .agg(F.min(F.struct("ingestion_time", "partition", "offset", *rest)).alias("first"))
+    )
+    known = held.select(symbol.alias("held_symbol"), F.col("agg_trade_id").alias("held_id"))
+    same = F.col("symbol").eqNullSafe(F.col("held_symbol")) & (F.col("agg_trade_id") == F.col("held_id"))
+    missing = first.join(known, same, "left_anti").select("symbol", "agg_trade_id", "first.*")
+    return partition_columns(missing.select("symbol", *LAKE_COLUMNS))
+
+
 def hour_start_ms(ms: str) -> F.Column:
     return floor_to(ms, MS_PER_HOUR)

@@ -115,6 +115,35 @@ def busiest_symbol(serving: DataFrame) -> str:
     return top[0]["symbol"] if top else None
 
 
+TRADE_KEY = ("symbol", "month", "agg_trade_id")
+
+
+def miscounted_trades(serving: DataFrame, committed: DataFrame) -> DataFrame:
+    """Symbol, month and id of trades that the committed lake holds and the
+    serving table holds more or less often.  Both inputs are in serving shape
+    with month; trades that only the serving table holds are not judged."""
+    stored = serving.select(*TRADE_KEY, F.lit(1).alias("s"), F.lit(0).alias("c"))
+    listed = committed.select(*TRADE_KEY, F.lit(0).alias("s"), F.lit(1).alias("c"))
+    counts = stored.unionByName(listed).groupBy(*TRADE_KEY).agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+    return counts.where("c > 0 and s != c").select(*TRADE_KEY)
+
+
+def _matches(wrong: DataFrame, names: tuple) -> tuple[DataFrame, F.Column]:
+    other = wrong.select(*(F.col(x).alias(f"wrong_{x}") for x in names)).distinct()
+    same = F.lit(True)
+    for x in names:
+        same = same & F.col(x).eqNullSafe(F.col(f"wrong_{x}"))
+    return other, same
+
+
+def repaired_partitions(serving: DataFrame, committed: DataFrame, wrong: DataFrame) -> DataFrame:
+    """All rows that the symbol and month partitions with a ``wrong`` trade
+    should hold: its lake rows in place of its serving rows, the others kept."""
+    trades, partitions = _matches(wrong, TRADE_KEY), _matches(wrong, TRADE_KEY[:2])
+    kept = serving.join(*partitions, "left_semi").join(*trades, "left_anti")
+    return kept.unionByName(committed.join(*trades, "left_semi"))
+
+
 def _wide(name: str) -> F.Column:
     """An id for sums that may leave the range of a long."""
     return F.col(name).cast("decimal(20,0)")

@@ -10,12 +10,10 @@ from tradelake.operators import feed, ingest, lake, wire
 from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     SERVING_TABLE_COLUMNS,
-    open_serving_table,
-    read_serving,
-    register_partitions,
+    append_serving,
+    create_serving_table,
     table_of,
     write_parquet,
-    write_serving,
 )
 from tradelake.sources.tables import read_table
 
@@ -124,17 +122,16 @@ def frames_to_serving(spark: SparkSession, root: str, out: str = None, table: st
     """
     out = out or fresh_dir(spark, "frames_to_serving")
     table = table or table_of(out)
-    location = open_serving_table(spark, table, f"{out}/serving")
+    create_serving_table(spark, table, f"{out}/serving")
     outcome = ingest.classified_trades(*_frames(spark, root)).persist(StorageLevel.DISK_ONLY)
     try:
         trades = outcome.where("trade is not null").select("trade.*")
-        write_serving(serving_rows_from_trades(trades), location)
+        append_serving(serving_rows_from_trades(trades), table)
         write_parquet(beyond_timestamps(trades), f"{out}/times_out_of_range")
         write_parquet(outcome.where("reject is not null").select("reject.*"), f"{out}/quarantine")
     finally:
         outcome.unpersist()
-    register_partitions(spark, table)
-    return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
+    return spark.table(table).select(*SERVING_TABLE_COLUMNS)
 
 
 def arrival_throughput(spark: SparkSession, root: str) -> DataFrame:

@@ -10,14 +10,12 @@ from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     LAKE_TABLE,
     SERVING_TABLE_COLUMNS,
+    append_serving,
+    create_serving_table,
     file_log,
-    open_serving_table,
-    read_serving,
-    register_partitions,
     table_of,
     write_lake,
     write_parquet,
-    write_serving,
 )
 from tradelake.sources.tables import read_table
 
@@ -95,12 +93,11 @@ def lake_to_serving(spark: SparkSession, root: str, out: str = None, table: str
     """
     out = out or fresh_dir(spark, "lake_to_serving")
     table = table or table_of(out)
-    location = open_serving_table(spark, table, f"{out}/serving")
+    create_serving_table(spark, table, f"{out}/serving")
     rows, commits = _lake(spark, root)
-    write_serving(lake_serving_rows(rows, commits), location)
-    register_partitions(spark, table)
+    append_serving(lake_serving_rows(rows, commits), table)
     write_parquet(lake.lake_scan(beyond_timestamps(rows), commits), f"{out}/times_out_of_range")
-    return read_serving(spark, location).select(*SERVING_TABLE_COLUMNS)
+    return spark.table(table).select(*SERVING_TABLE_COLUMNS)
 
 
 def compact_lake(lake_rows: DataFrame, commits: DataFrame, new_root: str) -> DataFrame:

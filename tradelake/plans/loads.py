@@ -1,11 +1,13 @@
 """Loads that go through the lake's own files and commit log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradelake.operators import lake, wire
 from tradelake.plans.topic import write_topic_to_lake
 from tradelake.schemas import LAKE_COMMITS
 from tradelake.session import fresh_dir
-from tradelake.sinks.files import SERVING_TABLE_COLUMNS, table_of
+from tradelake.sinks.files import SERVING_TABLE_COLUMNS, append_to_lake, table_of, write_parquet
 from tradelake.sources.tables import read_table
 from tradelake.streaming.common import file_stream, run_until_done
 from tradelake.streaming.lake import lake_file_stream, lake_to_serving_stream
@@ -45,3 +47,28 @@ def topic_to_serving(spark: SparkSession, root: str, out: str = None, table: str
     """Carry all topic records into the serving table by way of lake files."""
     out = out or fresh_dir(spark, "topic_to_serving")
     return records_to_serving(read_table(spark, root, "topic_records"), out, table or table_of(out))
+
+
+def backfill_lake(records: DataFrame, lake_rows: DataFrame, commits: DataFrame, lake_root: str, commit_log: str) -> DataFrame:
+    """Append the trades of topic records that the committed lake lacks to
+    ``lake_root``, list the new files in ``commit_log``, and return these trades.
+
+    Files that no commit lists do not count, and trades of listed files that are
+    gone are appended again.  Existing files are only read, and a second run
+    finds nothing to add.
+    """
+    spark = records.sparkSession
+    missing = lake.trades_missing_in_lake(wire.wire_decode(records), lake.lake_scan(lake_rows, commits))
+    found = fresh_dir(spark, "missing_trades")
+    write_parquet(missing, found)
+    missing = spark.read.schema(missing.schema).parquet(found)
+    last = commits.agg(F.max("batch_id")).first()[0]
+    append_to_lake(missing, lake_root, commit_log, 0 if last is None else last + 1)
+    return missing
+
+
+def lake_backfill(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Fill the gaps of the lake from the topic, with new files under ``out``."""
+    out = out or fresh_dir(spark, "lake_backfill")
+    records, rows, commits = (read_table(spark, root, name) for name in ("topic_records", "lake_rows", "lake_commits"))
+    return backfill_lake(records, rows, commits, f"{out}/lake", f"{out}/commits")

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.paths import unescape
 from tradelake.operators import serving
+from tradelake.plans.lake import COMMITTED_FILES_SQL, lake_serving_rows
 from tradelake.session import fresh_dir
 from tradelake.sinks.files import (
     SERVING_TABLE_COLUMNS,
+    append_serving,
     create_serving_table,
+    move_partitions,
     read_serving,
     repoint_table,
     table_of,
@@ -96,6 +100,36 @@ def serving_compaction(spark: SparkSession, root: str, out: str = None, table: s
     return compact_serving(spark, _serving(spark, root), f"{out}/serving", table or table_of(out))
 
 
+def repair_serving(spark: SparkSession, table: str, lake_rows: DataFrame, commits: DataFrame, location: str) -> int:
+    """Make a serving table agree with the committed lake, and return the number
+    of partitions that were rewritten.
+
+    Missed trades are loaded and repeated loads undone; trades that the lake
+    does not hold stay.  Only symbol and month partitions with a wrong trade are
+    written anew, under ``location``, and then take the place of the old ones,
+    so the table can be read throughout.
+    """
+    committed = lake_serving_rows(lake_rows, commits)
+    stored = spark.table(table)
+    wrong = serving.miscounted_trades(stored, committed)
+    write_parquet(wrong, f"{location}/wrong_trades", mode="errorifexists")
+    wrong = spark.read.schema(wrong.schema).parquet(f"{location}/wrong_trades")
+    write_serving(serving.repaired_partitions(stored, committed, wrong), f"{location}/serving", mode="errorifexists")
+    return move_partitions(spark, table, f"{location}/serving")
+
+
+def serving_repair(spark: SparkSession, root: str, out: str = None, table: str = None) -> DataFrame:
+    """Repair the table named ``table``, or one that is first made from the
+    serving history with its symbols unescaped; returns the whole table."""
+    out = out or fresh_dir(spark, "serving_repair")
+    if table is None:
+        table = table_of(out)
+        create_serving_table(spark, table, f"{out}/history")
+        append_serving(serving.with_month(_serving(spark, root).withColumn("symbol", unescape("symbol"))), table)
+    repair_serving(spark, table, read_table(spark, root, "lake_rows"), read_table(spark, root, "lake_commits"), f"{out}/repair")
+    return spark.table(table).select(*SERVING_TABLE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
@@ -150,3 +184,22 @@ numbered AS (
 SELECT symbol, min(first_trade_id) AS island_first, max(last_trade_id) AS island_last,
        count(*) AS agg_trades, max(last_trade_id) - min(first_trade_id) + 1 AS fills
 FROM numbered GROUP BY symbol, island"""
+
+
+SERVING_REPAIR_SQL = COMMITTED_FILES_SQL + r"""
+, copies AS (
+  SELECT nullif(url_decode(replace(symbol, '+', '%2B')), '') AS symbol, agg_trade_id, price, quantity,
+         first_trade_id, last_trade_id, trade_time, is_buyer_maker, ingestion_time, date, hour, 0 AS in_lake
+  FROM serving_trades
+  UNION ALL
+  SELECT l.symbol, r.agg_trade_id, r.price, r.quantity, r.first_trade_id, r.last_trade_id,
+         make_timestamp(r.trade_time * 1000), r.is_buyer_maker, make_timestamp(r.ingestion_time * 1000),
+         DATE '1970-01-01' + CAST(floor(r.trade_time / 86400000) AS INTEGER),
+         CAST((((r.trade_time % 86400000) + 86400000) % 86400000) // 3600000 AS INTEGER), 1
+  FROM lake_rows r JOIN located l USING (file_path)),
+counted AS (
+  SELECT *, sum(in_lake) OVER trade AS c, sum(1 - in_lake) OVER trade AS s
+  FROM (SELECT *, CAST(year(trade_time) * 100 + month(trade_time) AS INTEGER) AS month FROM copies)
+  WINDOW trade AS (PARTITION BY symbol, month, agg_trade_id))
+SELECT * EXCLUDE (in_lake, c, s) FROM counted
+WHERE in_lake = CASE WHEN c > 0 AND c <> s THEN 1 ELSE 0 END"""

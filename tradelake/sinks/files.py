@@ -149,13 +149,6 @@ def _described(spark: SparkSession, name: str, what: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == what).first()["data_type"]
 
 
-def open_serving_table(spark: SparkSession, name: str, location: str) -> str:
-    """Create the serving table over ``location`` if it is absent; returns the
-    folder that it stands on, to which loads append."""
-    create_serving_table(spark, name, location)
-    return _described(spark, name, "Location")
-
-
 def register_partitions(spark: SparkSession, name: str) -> None:
     """Make the symbol and month folders written since show in the table."""
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -180,6 +173,40 @@ def repoint_table(spark: SparkSession, name: str, location: str) -> None:
     register_partitions(spark, name)
 
 
+def append_serving(rows: DataFrame, table: str) -> None:
+    """Append serving rows with month to a table.  Each row goes to the folder
+    that its symbol and month partition stands on, also if that was moved."""
+    spark = rows.sparkSession
+    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", "spark.sql.files.maxRecordsPerFile": MAX_RECORDS_PER_FILE}
+    with session_conf(spark, **settings):
+        serving_sorted(rows).select(*spark.table(table).columns).write.insertInto(table)
+
+
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "null" if value is None else str(value)
+
+
+def move_partitions(spark: SparkSession, name: str, location: str) -> int:
+    """Put the partitions written under ``location`` in place of the table's
+    own, one after the other, and return their number.
+
+    Each changes in one step of the catalog, so readers find the table at any
+    time; other partitions and all old files stay as they are.  One row for each
+    partition reaches the driver, which the catalog needs in any case.
+    """
+    folder = F.regexp_replace(unescape("_metadata.file_path"), "/[^/]*$", "")
+    files = spark.read.schema(SERVING_TABLE).option("basePath", location).parquet(location)
+    moved = files.select(*SERVING_PARTITIONS, folder.alias("folder")).distinct().collect()
+    for row in moved:
+        partition = f"PARTITION (symbol = {_literal(row.symbol)}, month = {_literal(row.month)})"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {_literal(row.folder)}")
+        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_literal(row.folder)}")
+    spark.catalog.refreshTable(name)
+    return len(moved)
+
+
 def file_log(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
     """A commit log of the Parquet files under ``root``: one ``add`` per file.
 

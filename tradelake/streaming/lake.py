@@ -1,6 +1,8 @@
 """Streaming lake jobs: the topic-to-lake writer resumed from its offset log,
 and the incremental serving load of newly committed lake files."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -74,7 +76,12 @@ def resume_topic_to_lake(
         .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
         .drop("resume_offset")
     )
-    good, bad = decoded_lake_rows(pending)
+    return _write_lake(pending, lake_root, quarantine, checkpoint, trigger)
+
+
+def _write_lake(records: DataFrame, lake_root: str, quarantine: str, checkpoint: str, trigger: dict = None):
+    """Streams of decodable records to the lake and of the others to quarantine."""
+    good, bad = decoded_lake_rows(records)
     lake_query = (
         good.writeStream.format("parquet")
         .option("path", lake_root)
@@ -94,6 +101,36 @@ def resume_topic_to_lake(
     return lake_query, quarantine_query
 
 
+def _first_start(spark: SparkSession, folder: str, started: datetime) -> datetime:
+    """When the job that keeps ``folder`` first started: ``started``, unless an
+    earlier run left its own time there."""
+    now = spark.range(1).select(F.lit(started).cast("timestamp").alias("started"))
+    kept = spark.read.schema(now.schema)
+    now.write.mode("ignore").parquet(folder)
+    found = kept.parquet(folder).first()
+    if found is None:  # the run that made the folder ended before it wrote the time
+        now.write.mode("overwrite").parquet(folder)
+        found = kept.parquet(folder).first()
+    return found["started"]
+
+
+def new_records_to_lake(
+    spark: SparkSession, records_source: str, lake_root: str, quarantine: str, checkpoint: str,
+    started: datetime = None, trigger: dict = None, max_files: int = None,
+):
+    """Start a lake writer on a topic already in use, at its latest records.
+
+    The first run skips for good what the topic held when it started, that is
+    records with an earlier timestamp or none; ``started`` is now unless given.
+    The time is kept beside the checkpoint, so a restart goes on where the last
+    run ended, whatever time it is given, and loses nothing that came between.
+    Records that do not decode go to ``quarantine``.
+    """
+    since = _first_start(spark, f"{checkpoint}/first_start", started or datetime.now(timezone.utc))
+    records = wire.trades_topic(topic_stream(spark, records_source, max_files=max_files))
+    return _write_lake(records.where(F.col("timestamp") >= F.lit(since)), lake_root, quarantine, checkpoint, trigger)
+
+
 def read_stream_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     """Rows of a lake written by the file sink: only files its log commits."""
     return read_lake(spark, lake_root)
