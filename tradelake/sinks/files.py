@@ -199,10 +199,14 @@ def move_partitions(spark: SparkSession, name: str, location: str) -> int:
     folder = F.regexp_replace(unescape("_metadata.file_path"), "/[^/]*$", "")
     files = spark.read.schema(SERVING_TABLE).option("basePath", location).parquet(location)
     moved = files.select(*SERVING_PARTITIONS, folder.alias("folder")).distinct().collect()
-    for row in moved:
-        partition = f"PARTITION (symbol = {_literal(row.symbol)}, month = {_literal(row.month)})"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {_literal(row.folder)}")
-        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_literal(row.folder)}")
+    places = [
+        (f"PARTITION (symbol = {_literal(row.symbol)}, month = {_literal(row.month)})", _literal(row.folder)) for row in moved
+    ]
+    for at in range(0, len(places), 500):
+        some = " ".join(f"{partition} LOCATION {folder}" for partition, folder in places[at : at + 500])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {some}")
+    for partition, folder in places:
+        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {folder}")
     spark.catalog.refreshTable(name)
     return len(moved)
 
