@@ -232,6 +232,20 @@ def test_price_board_in_any_order(spark, symbols, tmp_path):
         assert board == {"AAA": newest, "BBB": _trade("BBB", 1, NOW, NOW, "2")}
 
 
+def test_price_board_sorts_each_state_partition_in_its_own_task(spark, symbols, tmp_path):
+    _land(spark, f"{tmp_path}/landing", [_trade("AAA", 1), _trade("BBB", 2)])
+    symbols.write.parquet(f"{tmp_path}/symbols")  # a known size, so the list is broadcast and only the state is shuffled
+    listed = spark.read.schema(SYMBOLS).parquet(f"{tmp_path}/symbols")
+    query = live.price_board_stream(
+        spark, f"{tmp_path}/landing", listed, f"{tmp_path}/board", f"{tmp_path}/checkpoint", {"availableNow": True}
+    )
+    run_until_done(query)
+    tracker = spark.sparkContext.statusTracker()
+    written = max(tracker.getJobIdsForGroup(str(query.runId)))
+    tasks = {tracker.getStageInfo(k).numTasks for k in tracker.getJobInfo(written).stageIds}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+
+
 def test_bars_become_final_and_their_trades_go(spark, symbols, tmp_path):
     minute = NOW // 60_000 * 60_000
     waves = [
