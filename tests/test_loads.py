@@ -13,7 +13,7 @@ from tradelake.plans.ingest import topic_records_of
 from tradelake.plans.topic import decoded_lake_rows
 from tradelake.functions.paths import unescape
 from tradelake.schemas import LAKE_COMMITS, LAKE_ROWS, SYMBOLS, TOPIC_RECORDS, TRADE
-from tradelake.sinks.files import append_serving, append_to_lake, create_serving_table, write_lake
+from tradelake.sinks.files import append_serving, append_to_lake, create_serving_table, session_conf, write_lake
 from tradelake.sources.tables import read_frame_files, read_table
 from tradelake.streaming import ingest as live
 from tradelake.streaming.common import run_until_done
@@ -103,6 +103,23 @@ def test_writer_starts_at_the_latest_records_and_then_loses_none(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
 
 
+def test_a_batch_adds_one_file_to_a_lake_folder(spark, tmp_path):
+    for number in range(3):
+        records = _records(spark, [_trade("abc", number), _trade("xyz", number)], 10 * number)
+        timed = records.withColumn("timestamp", F.timestamp_millis(F.lit(NOW)))
+        timed.repartition(2, "offset").write.mode("append").parquet(f"{tmp_path}/topic")
+    with session_conf(spark, spark__sql__files__openCostInBytes="128m"):  # a task for each file
+        queries = new_records_to_lake(
+            spark, f"{tmp_path}/topic", f"{tmp_path}/lake", f"{tmp_path}/bad", f"{tmp_path}/checkpoint",
+            datetime.fromtimestamp(0, timezone.utc), {"availableNow": True},
+        )
+        for query in queries:
+            run_until_done(query)
+    rows = read_stream_lake(spark, f"{tmp_path}/lake")
+    assert rows.count() == 6
+    assert len(rows.inputFiles()) == 2
+
+
 def test_repair_writes_wrong_partitions_only(spark, tmp_path):
     def serving_rows(trades):
         return serving.with_month(lake.serving_rows(spark.createDataFrame(trades, TRADE)))

@@ -48,7 +48,8 @@ def session_conf(spark: SparkSession, **settings):
                 spark.conf.set(k, v)
 
 
-def _parallelism(df: DataFrame) -> int:
+def parallelism(df: DataFrame) -> int:
+    """Tasks that a write is dealt to, however few bytes it has."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -64,7 +65,7 @@ def write_lake(trades: DataFrame, root: str, mode: str = "append") -> None:
     trade time instead of sending it to one task.
     """
     ordered = trades.repartitionByRange(
-        _parallelism(trades), *LAKE_PARTITIONS, "trade_time", "agg_trade_id"
+        parallelism(trades), *LAKE_PARTITIONS, "trade_time", "agg_trade_id"
     )
     (
         ordered.write.mode(mode)
@@ -102,7 +103,7 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
 def serving_sorted(rows: DataFrame) -> DataFrame:
     """Serving rows range-partitioned and sorted into storage order."""
     return rows.repartitionByRange(
-        _parallelism(rows), "symbol", "month", "trade_time", "agg_trade_id"
+        parallelism(rows), "symbol", "month", "trade_time", "agg_trade_id"
     ).sortWithinPartitions("symbol", "month", "trade_time", "agg_trade_id")
 
 

@@ -19,6 +19,7 @@ from tradelake.sinks.files import (
     SERVING_PARTITIONS,
     SERVING_TABLE_COLUMNS,
     create_serving_table,
+    parallelism,
     read_lake,
     register_partitions,
     serving_sorted,
@@ -80,10 +81,14 @@ def resume_topic_to_lake(
 
 
 def _write_lake(records: DataFrame, lake_root: str, quarantine: str, checkpoint: str, trigger: dict = None):
-    """Streams of decodable records to the lake and of the others to quarantine."""
+    """Streams of decodable records to the lake and of the others to quarantine.
+
+    Rows of a folder meet in one task, so a batch adds one file to it, not one
+    for each task that read some of them.
+    """
     good, bad = decoded_lake_rows(records)
     lake_query = (
-        good.writeStream.format("parquet")
+        good.repartition(parallelism(good), *LAKE_PARTITIONS).writeStream.format("parquet")
         .option("path", lake_root)
         .option("checkpointLocation", f"{checkpoint}/lake")
         .option("compression", "snappy")
