@@ -62,10 +62,12 @@ def write_lake(trades: DataFrame, root: str, mode: str = "append") -> None:
 
     Range partitioning on the folder keys gives each task a contiguous run of
     folders (few files per folder) and splits a busy folder across tasks by
-    trade time instead of sending it to one task.
+    trade time instead of sending it to one task.  Symbol-days come in the order
+    of a hash: files take longer than rows, and rare symbols have more files for
+    their rows, so a task should not get only those.
     """
     ordered = trades.repartitionByRange(
-        parallelism(trades), *LAKE_PARTITIONS, "trade_time", "agg_trade_id"
+        parallelism(trades), F.hash("symbol", "date"), *LAKE_PARTITIONS, "trade_time", "agg_trade_id"
     )
     (
         ordered.write.mode(mode)
