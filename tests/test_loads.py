@@ -120,6 +120,15 @@ def test_a_batch_adds_one_file_to_a_lake_folder(spark, tmp_path):
     assert len(rows.inputFiles()) == 2
 
 
+def test_tasks_that_write_a_lake_create_about_as_many_files(spark, tmp_path):
+    day = 24 * HOUR
+    busy = [_trade("abc", k, NOW + k // 10 * day) for k in range(200)]
+    rare = [_trade("xyz", k, NOW + k * day) for k in range(40)]
+    write_lake(lake.partition_columns(spark.createDataFrame(busy + rare, TRADE)), f"{tmp_path}/lake")
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("lake/*/*/*/part-*.parquet")]
+    assert max(map(tasks.count, tasks)) < 20
+
+
 def test_repair_writes_wrong_partitions_only(spark, tmp_path):
     def serving_rows(trades):
         return serving.with_month(lake.serving_rows(spark.createDataFrame(trades, TRADE)))
