@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,37 @@ def test_no_documents_and_repeated_rows(spark):
     twice = alignment.aligned(spark.createDataFrame([(1, "a text", ""), (1, "a text", "")], SCHEMA))
     twice = twice.where("links is null")
     assert [r["count"] for r in twice.groupBy("groups").agg(F.count("*").alias("count")).collect()] == [2]
+
+
+def _aligned_here(texts: list[str]):
+    """The batches that a task makes of the texts."""
+    other = os.path.join(os.environ["TOKENIZER_DIR"], alignment.OTHER_TOKENIZER_FILE)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    return alignment._align(tokens.default_tokenizer(), other)(iter([batch]))
+
+
+def test_a_task_keeps_little_of_many_different_words():
+    """Of 60,000 words, made up for this test, it holds less than 200 bytes each."""
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghij", k=7)) for _ in range(60_000)]
+    for _ in _aligned_here(["a word"]):
+        pass  # both tokenizers are loaded now
+    tracemalloc.start()
+    try:
+        made = _aligned_here(["a word", *(" ".join(words[k : k + 500]) for k in range(0, len(words), 500))])
+        next(made)
+        before, held = tracemalloc.get_traced_memory()[0], 0
+        for batch in made:
+            held = max(held, tracemalloc.get_traced_memory()[0] - before - batch.nbytes)
+    finally:
+        tracemalloc.stop()
+    assert held < 200 * len(words)
+
+
+def test_forgotten_pieces_change_nothing(monkeypatch, texts):
+    def rows():
+        return [x for batch in _aligned_here(list(texts.values()) * 30) for x in batch.to_pylist()]
+
+    expected = rows()
+    monkeypatch.setattr(alignment, "KNOWN_PIECES", 50)
+    assert rows() == expected

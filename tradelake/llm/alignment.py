@@ -1,9 +1,9 @@
 """Alignment of two tokenizers over the same texts.
 
-Both tokenizers encode a text in full.  Where a token of each ends at the same
-byte and the next token of each begins with a space, the text is cut: such
-anchors leave short windows of token ids, mostly a word each.  The same windows
-come again and again, so a worker aligns each pair of id tuples once.
+Texts are cut into pieces that no token of either tokenizer crosses, mostly a
+word each, so tokens of both end together at the end of every piece.  The same
+pieces come again and again: a task aligns each once and keeps the results in
+NumPy columns, which need little memory.
 """
 
 import os
@@ -16,83 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.hashing import SLICE_BYTES, mix, slices, text_bytes
+from tradelake.llm.hashing import SLICE_BYTES, slices, text_bytes
 from tradelake.llm.tables import map_arrow, read, stored
 from tradelake.llm.tokens import Encoder, Pieces, default_tokenizer, encoder, spread_out
 
 OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
-# Windows that a worker remembers.
-MEMO_WINDOWS = 1 << 16
-# Links that are kept until they are counted.
-HELD_LINKS = 1 << 20
+# Pieces that a task remembers, at about 80 bytes each, and the most bytes of one.
+KNOWN_PIECES = 1 << 18
+KNOWN_BYTES = 1 << 24
 # Pairs in one batch of counts.
 COUNTED_PAIRS = 1 << 14
 # Documents whose links are scored at once.
 SCORED_ROWS = 512
 
 
-class Vocabulary:
-    """Bytes of every token, their number, and whether they begin with a space."""
-
-    def __init__(self, library: Encoder):
-        self.token = library.vocabulary
-        self.size = np.array([len(x) for x in self.token], np.int64)
-        self.bytes = np.frombuffer(b"".join(self.token), np.uint8)
-        self.spaced = np.array([x[:1] == b" " for x in self.token])
-
-
-class Windows:
-    """Alignments of windows, by their two id tuples: the groups as text,
-    ``a1,a2|b1;a3|b2``, and the last token of either side in each group, which
-    are linked as they end together."""
-
-    def __init__(self, left: Vocabulary, right: Vocabulary):
-        self.left, self.right = left.size, right.size
-        self.shift = len(left.size)
-        # Ids as text before a further id of their side and as a group's last ones.
-        names = [*map(str, range(len(left.size))), *map(str, range(len(right.size)))]
-        ends = ["|"] * len(left.size) + [";"] * len(right.size)
-        self.names = [f"{x}," for x in names] + [x + end for x, end in zip(names, ends)] + ["\n"]
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
-
-    def of(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes, bytes]]:
-        """The alignments of distinct windows; new ones are worked out together."""
-        new = [key for key in keys if key not in self.known]
-        self.known.update(zip(new, self.align(new)))
-        found = list(map(self.known.__getitem__, keys))
-        if len(self.known) > MEMO_WINDOWS:
-            self.known.clear()
-        return found
-
-    def align(self, keys: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, bytes, bytes]]:
-        a, b = (np.frombuffer(b"".join([key[k] for key in keys]), np.uint32).astype(np.int64) for k in (0, 1))
-        a_end, b_end = np.cumsum(self.left[a]), np.cumsum(self.right[b])
-        a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
-        window = np.cumsum([len(key[0]) // 4 for key in keys]) - 1
-        # Each group's left ids come before its right ones, and a line ends with each window.
-        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
-        order = np.argsort(np.concatenate([3 * a_group, 3 * b_group + 1, 3 * a_group[window] + 2]), kind="stable")
-        size = self.shift + len(self.right)
-        name = np.concatenate([a + size * a_last, b + self.shift + size * b_last, np.full(len(window), 2 * size)])
-        texts = "".join(map(self.names.__getitem__, name[order].tolist())).split("\n")
-        linked = [x.astype(np.int32).tobytes() for x in (a[a_last], b[b_last])]
-        ends = (4 * (a_group[window] + 1)).tolist()
-        return ((text[:-1], linked[0][p:q], linked[1][p:q]) for text, p, q in zip(texts, [0, *ends], ends))
-
-
-def _comparable(texts: pa.Array, sides: list[tuple]) -> np.ndarray:
-    """Which texts are not empty and equal the joined bytes of their tokens on
-    both sides, with one more space in front."""
-    data, offsets = text_bytes(texts)
-    good = np.diff(offsets) > 1
-    for (ids, bounds), vocabulary in sides:
-        joined, ends = spread_out(vocabulary.bytes, vocabulary.size, ids)
-        if np.array_equal(joined, data):
-            continue
-        at = ends[bounds]
-        for row in np.flatnonzero(good):
-            good[row] = np.array_equal(joined[at[row] : at[row + 1]], data[offsets[row] : offsets[row + 1]])
-    return good
+def _pool(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(values), np.uint8), np.fromiter(map(len, values), np.int64, len(values))
 
 
 def _chosen(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,26 +40,95 @@ def _chosen(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return ids[np.repeat(rows, np.diff(bounds))], np.append(0, np.cumsum(count))
 
 
-def _distinct_windows(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Of windows given by ids and ends on each side, one of each content, and
-    which of these each window equals.  Contents are told apart by hashes."""
-    total = np.uint64(0)
-    for side, (ids, ends) in enumerate(sides):
-        starts = np.append(0, ends)[:-1]
-        place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(0, ends)))
-        hashes = mix(mix(ids.astype(np.uint64) << np.uint64(1) | np.uint64(side)) + place.astype(np.uint64))
-        total = total + (np.add.reduceat(hashes, starts) if len(ends) else np.zeros(0, np.uint64))
-    return np.unique(total, return_index=True, return_inverse=True)[1:]
+class Alignments:
+    """Alignments of pieces.  Of each piece there are the numbers of tokens on
+    either side, the groups as text, ``a1,a2|b1;a3|b2;``, and the links: the
+    last token of either side in each group, as they end together."""
 
-
-def _with_links(pairs: np.ndarray, counts: np.ndarray, links: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs and their counts, with further links counted in."""
-    keys = np.concatenate([pairs, *links])
-    counts = np.append(counts, np.ones(len(keys) - len(pairs), np.int64))
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    def __init__(self, left: Encoder, right: Encoder):
+        self.sides = [_pool(x.vocabulary) for x in (left, right)]
+        self.shift = len(left.vocabulary)
+        # Ids as text before a further id of their side and as a group's last ones.
+        names = [b"%d" % k for x in (left, right) for k in range(len(x.vocabulary))]
+        ends = [b"|"] * self.shift + [b";"] * len(right.vocabulary)
+        self.names = _pool([x + b"," for x in names] + [x + end for x, end in zip(names, ends)])
+        self.pairs, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # By place: whether both sides give the piece back, its tokens, and how often it was met.
+        self.good, self.number, self.met = np.zeros(0, bool), np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
+        self.text, self.text_size = np.zeros(0, np.uint8), np.zeros(0, np.int64)
+        self.links, self.link_size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the distinct keys are new."""
+        if len(self.keys) + len(keys) > KNOWN_PIECES or len(self.text) + self.links.nbytes > KNOWN_BYTES:
+            self.count_links()
+            self.forget()
+        at = np.searchsorted(self.keys, keys)
+        return np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
+
+    def add(self, keys: np.ndarray, data: np.ndarray, ends: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> None:
+        """Align new pieces, given by their bytes and the ids of each side."""
+        good = np.ones(len(keys), bool)
+        for (pool, size), (ids, bounds) in zip(self.sides, sides):
+            joined, at = spread_out(pool, size, ids)
+            if not np.array_equal(joined, data):
+                at = at[bounds]
+                for k in range(len(keys)):
+                    good[k] &= np.array_equal(joined[at[k] : at[k + 1]], data[ends[k] : ends[k + 1]])
+        (a, a_bounds), (b, b_bounds) = (_chosen(*x, good) for x in sides)
+
+        # Both sides now hold the same bytes, so one count of bytes places all ends.
+        a_end, b_end = np.cumsum(self.sides[0][1][a]), np.cumsum(self.sides[1][1][b])
+        a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+        # Each group's left ids come before its right ones.
+        order = np.argsort(np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1]), kind="stable")
+        size = len(self.names[1]) // 2
+        name = np.concatenate([a + size * a_last, b + self.shift + size * b_last])
+        text, text_ends = spread_out(*self.names, name[order])
+
+        place = np.append(self.place, len(self.keys) + np.arange(len(keys)))
+        keys = np.append(self.keys, keys)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.place = keys[order], place[order]
+        self.good, self.met = np.append(self.good, good), np.append(self.met, np.zeros(len(good), np.int64))
+        self.number = np.append(self.number, [np.diff(a_bounds), np.diff(b_bounds)], axis=1)
+        self.text, self.text_size = np.append(self.text, text), np.append(self.text_size, np.diff(text_ends[a_bounds + b_bounds]))
+        self.links = np.append(self.links, a[a_last].astype(np.int64) << 32 | b[b_last])
+        self.link_size = np.append(self.link_size, np.diff(np.append(0, np.cumsum(a_last))[a_bounds]))
+
+    def columns(self, keys: np.ndarray, which: np.ndarray, bounds: np.ndarray, filled: np.ndarray) -> list[pa.Array]:
+        """Numbers of tokens, groups and links of texts, given by their pieces
+        and the bounds of each text in these.  Texts that are not ``filled``, or
+        that have a piece which a side does not give back, have none."""
+        place = self.place[np.searchsorted(self.keys, keys)][which]
+        wrong = np.append(0, np.cumsum(~self.good[place]))[bounds]
+        place, bounds = _chosen(place, bounds, filled & (np.diff(wrong) == 0))
+        self.met += np.bincount(place, minlength=len(self.met))
+        numbers = [pa.array(np.diff(np.append(0, np.cumsum(x[place]))[bounds])) for x in self.number]
+        text, ends = spread_out(self.text, self.text_size, place)
+        ends = ends[bounds]
+        some = np.diff(ends) > 0
+        # Without the mark after a text's last group.
+        text, ends = np.delete(text, ends[1:][some] - 1), ends - np.append(0, np.cumsum(some))
+        groups = pa.StringArray.from_buffers(len(some), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text))
+        links, ends = spread_out(self.links, self.link_size, place)
+        ends = pa.array(ends[bounds].astype(np.int32))
+        return [*numbers, groups, *(pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (links >> 32, links & 0xFFFFFFFF))]
+
+    def count_links(self) -> None:
+        """Add the links of all texts since the last count to ``pairs``, in
+        order, and their ``counts``."""
+        counts = np.repeat(self.met, self.link_size)
+        keys, counts = np.append(self.pairs, self.links[counts > 0]), np.append(self.counts, counts[counts > 0])
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        self.pairs, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        self.met[:] = 0
 
 
 def _align(left_path: str, right_path: str):
@@ -128,59 +136,34 @@ def _align(left_path: str, right_path: str):
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = encoder(left_path, True), encoder(right_path, True)
-        first, second = Vocabulary(left), Vocabulary(right)
-        windows = Windows(first, second)
-        pairs, counts, held, kind = np.zeros(0, np.int64), np.zeros(0, np.int64), [], None
+        known, kind = Alignments(left, right), None
         for part in slices(batches, "text", SLICE_BYTES // 4):
             texts = part.column("text").fill_null("")
             spaced = pc.binary_join_element_wise("", texts, " ")
+            filled = np.diff(text_bytes(spaced)[1]) > 1
             if left.by_piece and right.adds_space:
                 pieces = Pieces(spaced)
-                a, b = left.ids_of_pieces(pieces), right.ids_of_pieces(pieces)
-            else:
-                a, b = left.ids(spaced), right.ids(texts)
-            good = _comparable(spaced, [(a, first), (b, second)])
-            (a, a_bounds), (b, b_bounds) = _chosen(*a, good), _chosen(*b, good)
-
-            # Both sides now hold the same bytes, so one count of bytes places all ends.
-            a_end, b_end = np.cumsum(first.size[a]), np.cumsum(second.size[b])
-            other = np.searchsorted(b_end, a_end)
-            anchor = np.append(first.spaced[a[1:]], True)[: len(a)]
-            if len(b):
-                anchor &= (b_end[other] == a_end) & np.append(second.spaced[b[1:]], True)[other]
-            i = np.flatnonzero(anchor) + 1
-            j = other[i - 1] + 1
-            # Equal windows of the batch are looked up once.
-            first_of, which = _distinct_windows((a, i), (b, j))
-            p, q = np.append(0, i)[first_of] * 4, np.append(0, j)[first_of] * 4
-            a_raw, b_raw = a.tobytes(), b.tobytes()
-            places = zip(p.tolist(), (4 * i[first_of]).tolist(), q.tolist(), (4 * j[first_of]).tolist())
-            found = windows.of([(a_raw[p:m], b_raw[q:n]) for p, m, q, n in places])
-            # A text's last tokens end together, so windows never span two texts.
-            window = np.searchsorted(i, a_bounds, side="right")
-            texts = list(map([x[0] for x in found].__getitem__, which.tolist()))
-            groups = [";".join(texts[u:v]) for u, v in zip(window[:-1].tolist(), window[1:].tolist())]
-            size = np.array([len(x[1]) // 4 for x in found], np.int64)
-            linked, pair = [], np.int64(0)
-            for side in (1, 2):
-                values, ends = spread_out(np.frombuffer(b"".join([x[side] for x in found]), np.int32), size, which)
-                linked.append(pa.ListArray.from_arrays(pa.array(ends[window].astype(np.int32)), pa.array(values)))
-                pair = pair << 32 | values
-            held.append(pair)
-            if sum(map(len, held)) > HELD_LINKS:
-                pairs, counts = _with_links(pairs, counts, held)
-                held = []
+                keys, which, bounds = pieces.keys, pieces.which, pieces.bounds
+                new, data, ends = pieces.chosen(known.unknown(keys))
+                known.add(keys[new], data, ends, *(x.ids_in_turn(data, ends, pieces.inner[new]) for x in (left, right)))
+            else:  # each text is one piece
+                known.count_links()
+                known.forget()
+                which, bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
+                keys = which.astype(np.uint64)
+                known.add(keys, *text_bytes(spaced), left.ids(spaced), right.ids(texts))
             kind = part.schema.field("doc_id").type
-            columns = [part.column("doc_id"), pa.array(np.diff(a_bounds)), pa.array(np.diff(b_bounds)), pa.array(groups, pa.string()), *linked]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(part.num_rows, pa.int64())], names)
-        pairs, counts = _with_links(pairs, counts, held)
-        for at in range(0, len(pairs), COUNTED_PAIRS):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *known.columns(keys, which, bounds, filled), pa.nulls(part.num_rows, pa.int64())], names
+            )
+        known.count_links()
+        for at in range(0, len(known.pairs), COUNTED_PAIRS):
             # A pair and its count in this task, as a row without a document.
-            some = slice(at, at + COUNTED_PAIRS)
-            one = pa.array(np.arange(len(pairs[some]) + 1, dtype=np.int32))
-            a, b = (pa.ListArray.from_arrays(one, pa.array(x.astype(np.int32))) for x in (pairs[some] >> 32, pairs[some] & 0xFFFFFFFF))
+            pairs, counts = known.pairs[at : at + COUNTED_PAIRS], known.counts[at : at + COUNTED_PAIRS]
+            one = pa.array(np.arange(len(pairs) + 1, dtype=np.int32))
+            a, b = (pa.ListArray.from_arrays(one, pa.array(x.astype(np.int32))) for x in (pairs >> 32, pairs & 0xFFFFFFFF))
             rest = [pa.nulls(len(a), x) for x in (kind, pa.int64(), pa.int64(), pa.string())]
-            yield pa.RecordBatch.from_arrays([*rest, a, b, pa.array(counts[some])], names)
+            yield pa.RecordBatch.from_arrays([*rest, a, b, pa.array(counts)], names)
 
     return align
 

@@ -12,7 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
@@ -30,6 +30,8 @@ BATCH_BYTES = SLICE_BYTES
 # Pieces that a worker remembers, and the most tokens of one: at most 30 MB.
 CACHE_PIECES = 1 << 17
 CACHE_TOKENS = 32
+# Pieces that are encoded as one text.
+JOINED_PIECES = 64
 
 # Stands for a space in the pieces of sentencepiece models.
 SPACE_MARK = "\u2581"
@@ -96,20 +98,31 @@ def spread_out(pool: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[n
 class Pieces:
     """The distinct pieces of a text column: their hashes as ``keys``, which of
     them stand in the texts one after another, and the ``bounds`` of each text
-    in these."""
+    in these.  ``inner`` ones lie between two places where a text was cut."""
 
     def __init__(self, column: pa.Array):
         self.data, offsets = text_bytes(column)
         start = _pieces(self.data, offsets)
         end = np.append(start[1:], len(self.data))
         distinct, first, self.which = np.unique(hash_ranges(self.data, start, end), return_index=True, return_inverse=True)
-        self.keys, self.start, self.end = distinct.tolist(), start[first], end[first]
+        self.keys, self.start, self.end = distinct, start[first], end[first]
         self.bounds = np.searchsorted(start, offsets)
+        outer = np.zeros(len(start) + 1, bool)
+        outer[self.bounds] = True
+        self.inner = ~(outer[:-1] | outer[1:])[first]
 
     def texts(self, numbers: list[int]) -> list[str]:
         raw = self.data.tobytes()
         return [raw[a:b].decode() for a, b in zip(self.start[numbers].tolist(), self.end[numbers].tolist())]
 
+    def chosen(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some pieces, inner ones first: their numbers, their bytes one after
+        another, and the offsets of each in these."""
+        numbers = numbers[np.argsort(~self.inner[numbers], kind="stable")]
+        size = self.end[numbers] - self.start[numbers]
+        ends = np.append(0, np.cumsum(size))
+        return numbers, self.data[np.repeat(self.start[numbers] - ends[:-1], size) + np.arange(ends[-1])], ends
+
 
 def _merges_within_words(model) -> bool:
     """Whether a sentencepiece model merges the text as it is, and has no
@@ -177,6 +190,11 @@ class Encoder:
             for token, k in model.get_vocab().items():
                 self.vocabulary[k] = token.encode() if token in special else bytes(map(byte_of.__getitem__, token))
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """Bytes of every token."""
+        return np.fromiter(map(len, self.vocabulary), np.int64, len(self.vocabulary))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         if self.adds_space:
             found = self.library([x[1:] for x in texts])
@@ -203,7 +221,7 @@ class Encoder:
     def ids_of_pieces(self, pieces: "Pieces") -> tuple[np.ndarray, np.ndarray]:
         """The same for texts that are cut already; those of a sentencepiece
         model begin with one more space."""
-        keys, known = pieces.keys, self.known
+        keys, known = pieces.keys.tolist(), self.known
         new = [k for k, key in enumerate(keys) if key not in known]
         found = self._encode(pieces.texts(new))
         known.update(zip(map(keys.__getitem__, new), found))
@@ -218,6 +236,24 @@ class Encoder:
         ids, ends = spread_out(np.frombuffer(b"".join(pool), np.uint32), size, pieces.which)
         return ids, ends[pieces.bounds]
 
+    def ids_in_turn(self, data: np.ndarray, ends: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for distinct pieces, given by their bytes and offsets with
+        the inner ones first.  These can be cut apart again wherever they meet,
+        so they are encoded as a few long texts, and tokens are dealt back to
+        the pieces by their bytes."""
+        raw, count = data.tobytes(), int(inner.sum())
+        alone = list(range(count, len(ends)))
+        cuts = ends[[*range(0, count, JOINED_PIECES), *alone]].tolist()
+        found = self._encode([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])])
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        reached = np.append(0, np.cumsum(self.sizes[ids]))
+        bounds = np.searchsorted(reached, ends)
+        if reached[-1] == ends[-1] and np.array_equal(reached[bounds], ends):
+            return ids, bounds
+        # Some tokens stand for other bytes than the text's.
+        found = self._encode([raw[a:b].decode() for a, b in zip(ends.tolist(), ends[1:].tolist())])
+        return np.frombuffer(b"".join(found), np.uint32), np.cumsum([0, *map(len, found)]) // 4
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str, plain: bool = False) -> Encoder:
