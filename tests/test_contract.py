@@ -4,6 +4,8 @@ import pytest
 
 from tradelake.plans import ingest as ingest_jobs
 from tradelake.operators import ingest
+from tradelake.streaming.common import run_until_done
+from tradelake.streaming.ingest import dedupe_stream, read_dedupe_output
 
 SYMBOLS = [("NOVAUSDZ", True), ("PELUUSDZ", False), ("ŽELTA", True)]
 
@@ -21,6 +23,11 @@ CASES = [
     (OK.replace("1700000000000", "-9223372036854775808"), None),
     (OK + " {}", "malformed"),
     (OK + "x", "malformed"),
+    (OK + "}", "malformed"),
+    (OK + ' "}"', "malformed"),
+    (OK.replace('"e":"aggTrade"', r'"e":"}{ \" ]["'), None),
+    (OK.replace('"E":1', '"E":[{"x":[1]}]'), None),
+    (OK.replace('"E":1', '"E":[{"x":[1]}]') + "{}", "malformed"),
     (OK[:-3], "malformed"),
     ("null", "malformed"),
     ("[1]", "malformed"),
@@ -65,6 +72,12 @@ def test_projection_copies_text_exactly(checked):
     assert {(r.price, r.quantity, r.is_buyer_maker, r.ingestion_time) for r in rows} >= {("17.2500", "0.30", False, 0)}
 
 
+def test_filter_on_the_reason_checks_each_field_once(checked):
+    _, frames, symbols = checked
+    plan = ingest.parse_frames(frames, symbols)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter " in line and "schemaOfVariant" in line]
+
+
 def test_accepted_plus_rejected_is_everything(checked):
     _, frames, symbols = checked
     counts = ingest.delivery_counts(frames, symbols)
@@ -98,3 +111,19 @@ def test_quarantine_replay_recovers_only_harmless_faults(spark, tmp_path):
     assert {r.ingestion_time for r in rows} == {9}
     left = spark.read.parquet(f"{folder}/out/quarantine").collect()
     assert sorted(r.value for r in left) == sorted(kept)
+
+
+def test_dedupe_keeps_its_state_on_disk(spark, tmp_path):
+    def land(text, arrival_ms):
+        row = spark.createDataFrame([(text, arrival_ms, "f")], "value string, arrival_ms long, landed_file string")
+        row.write.mode("append").parquet(f"{tmp_path}/landing")
+
+    symbols = spark.createDataFrame(SYMBOLS, "symbol string, subscribed boolean")
+    for arrival_ms in (7, 5, 9):
+        land(OK, arrival_ms)
+        query = dedupe_stream(
+            spark, f"{tmp_path}/landing", symbols, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True}
+        )
+        run_until_done(query)
+        assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert [row.ingestion_time for row in read_dedupe_output(spark, f"{tmp_path}/out").collect()] == [5]
